@@ -63,3 +63,15 @@ def parse_client_ts(c: str | Column, default=None) -> Column:
     )
     default_col = ts_literal(default) if default is not None else F.lit(None).cast("timestamp")
     return F.when(col.isNull() | (col == ""), default_col).otherwise(parsed)
+
+
+# Reference SQL (DuckDB) of ``parse_client_ts`` on the column ``ts`` without a
+# default: cut to 23 characters, strip trailing dots, strict layout, UTC.
+PARSED_TS_SQL = r"""
+(CASE WHEN ts IS NULL OR ts = '' THEN NULL
+      WHEN regexp_full_match(rtrim(substr(ts, 1, 23), '.'),
+                             '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?')
+      THEN try_strptime(substr(ts, 1, 19), '%Y-%m-%d %H:%M:%S')
+           + to_milliseconds(coalesce(rpad(nullif(substr(rtrim(substr(ts, 1, 23), '.'), 21), ''), 3, '0'), '0')::INTEGER)
+ END)
+"""
