@@ -167,7 +167,9 @@ def compact_facts(facts: DataFrame) -> DataFrame:
         *[F.sum(x).alias(x) for x in sums],
     )
     clicks, spend = F.col("clicks"), F.col("spend_hour")
-    bid_set = F.when((clicks != 0) & spend.isNotNull(), F.round(spend / clicks, 2))
+    # Exact money: spend to 4 places as a decimal, then half-up to cents.
+    exact = F.try_divide(spend.cast("decimal(28,4)"), clicks.cast("decimal(20,0)"))
+    bid_set = F.when((clicks != 0) & spend.isNotNull(), F.round(exact, 2))
     return out.select(
         *FACT_KEY,
         "company_id",
