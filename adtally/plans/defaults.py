@@ -22,3 +22,9 @@ LATENESS = "4 days"
 PIPELINE = "tracking_etl"
 # Fallback of empty batches and of a ledger without successful runs.
 EPOCH = "1970-01-01 00:00:00"
+# Time window [start, end) of synthetic events: the log's coverage.
+SYNTH_START = "2026-03-01 00:00:00"
+SYNTH_END = "2026-05-01 00:00:00"
+# Synthetic events per job when no size is given: the log's own ratio
+# (about 1.5 million events per 20,000 jobs).
+EVENTS_PER_JOB = 75

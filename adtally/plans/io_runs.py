@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import events as ev
-from adtally.plans import loads
-from adtally.plans.defaults import FIXED_NOW, REFERENCE_MARK
+from adtally.plans import ledger, loads
+from adtally.plans.defaults import FIXED_NOW, PIPELINE, REFERENCE_MARK
 from adtally.schemas import TRACKING_COLUMNS, TRACKING_SCHEMA
 from adtally.session import use_utc, work_dir
 from adtally.sources import dimensions as dims
@@ -104,6 +104,12 @@ def full_load(
     return loads.full_load(spark, t.tracking, t.job, out, ratio=ratio, now=now)
 
 
+def read_watermark(spark: SparkSession, tables_dir: str, pipeline: str = PIPELINE) -> DataFrame:
+    """The mark the pipeline's next incremental run starts from (one row)."""
+    t = _tables(spark, tables_dir)
+    return ledger.watermark(t.events_metadata, pipeline, spark)
+
+
 def tracking_row_count(spark: SparkSession, tables_dir: str) -> int:
     return _tables(spark, tables_dir).tracking.agg(F.count(F.lit(1))).first()[0]
 
@@ -130,3 +136,9 @@ WHERE event_time IS NULL OR custom_track IS NULL
 FULL_LOAD_SQL = f"""
 SELECT *, (SELECT max(event_time) FROM ({_DEC})) AS event_watermark FROM ({_FACTS})
 """
+
+READ_WATERMARK_SQL = """
+SELECT coalesce(max(max_event_time) FILTER (WHERE pipeline_name = 'tracking_etl' AND status = 'SUCCESS'),
+                TIMESTAMP '1970-01-01 00:00:00') AS watermark
+FROM events_metadata
+"""
