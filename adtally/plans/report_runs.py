@@ -122,3 +122,31 @@ def approx_unique_visitors_per_campaign(spark: SparkSession, tables_dir: str) ->
 def approx_bid_quantiles_per_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate click-bid quantiles per publisher."""
     return rp.approx_bid_quantiles_per_publisher(_tables(spark, tables_dir).tracking)
+
+
+def forecast_campaign_spend(
+    spark: SparkSession, tables_dir: str, horizon: int = 7, window_days: int = 28
+) -> DataFrame:
+    """Spend forecast per campaign for the days after the history ends.
+
+    History is the legacy facts up to the first day the log covers, then
+    click spend rebuilt from the log's kept events.  The small daily table
+    is checkpointed, so the as-of day and the forecast read it once.
+    """
+    from pyspark.sql import functions as F
+
+    from adtally.operators import forecast as fc
+    from adtally.operators.facts import fact_base, kept_events
+    from adtally.session import ensure_checkpoint_dir
+
+    t = _tables(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    recent = fc.event_daily_spend(kept_events(fact_base(t.tracking, "forecast_campaign_spend")))
+    recent = recent.checkpoint(eager=True)
+    recent_from = recent.agg(F.min("day")).first()[0]
+    daily = fc.daily_spend_history(fc.legacy_daily_spend(t.fact_history), recent, recent_from)
+    daily = daily.checkpoint(eager=True)
+    as_of = daily.agg(F.max("day")).first()[0]
+    if as_of is None:
+        raise ValueError("no spend history to forecast from")
+    return fc.forecast_spend(fc.fill_days(daily, as_of), as_of, horizon, window_days)
