@@ -275,7 +275,7 @@ from adtally.operators.facts import HOURLY_FACTS_SQL as _FACTS  # noqa: E402
 
 _DEDUPED_TIMED_SQL = f"""
 SELECT * FROM ({_DEC}) WHERE event_time IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid) = 1
+QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid, custom_track, publisher_id, campaign_id, group_id, id, uid) = 1
 """
 
 CLOCK_SKEW_AUDIT_SQL = f"""
@@ -351,7 +351,7 @@ CAMPAIGN_MISMATCH_AUDIT_SQL = f"""
 SELECT e.job_id, e.campaign_id AS event_campaign_id, j.campaign_id AS job_campaign_id,
        count(*)::BIGINT AS events, count(CASE WHEN e.custom_track = 'click' THEN 1 END)::BIGINT AS clicks
 FROM ({_DEDUPED_TIMED_SQL}) e JOIN job j ON j.id = e.job_id
-WHERE e.campaign_id IS DISTINCT FROM j.campaign_id
+WHERE e.campaign_id IS NULL OR e.campaign_id IS DISTINCT FROM j.campaign_id
 GROUP BY 1, 2, 3
 """
 

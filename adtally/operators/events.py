@@ -158,14 +158,34 @@ def drop_invalid_event_time(df: DataFrame, time_col: str = "event_time") -> Data
     return df.where(F.col(time_col).isNotNull())
 
 
+# Columns that decide which copy of a repeated key stays (least first).
+COPY_ORDER = ("ts", "job_id", "bid", "custom_track", "publisher_id", "campaign_id", "group_id", "id", "uid")
+
+
+def one_per_key(df: DataFrame, key: Iterable[str] = TRACKING_KEY, order: Iterable[str] = COPY_ORDER) -> DataFrame:
+    """One row per key: the copy with the least ``order`` values, NULLs last.
+
+    Re-sends are normally identical; when copies differ the choice is still
+    fixed (the rest of the row breaks remaining ties), so reruns agree.  It is
+    one aggregate with a map-side partial step, like ``dropDuplicates``.
+    """
+    key = list(key)
+    rest = [c for c in df.columns if c not in key]
+    if not rest:
+        return df.dropDuplicates(key)
+    present = [c for c in order if c in rest]
+    rank = F.struct(*[x for c in present for x in (F.col(c).isNull(), F.col(c))], F.struct(*rest))
+    best = df.groupBy(*key).agg(F.min_by(F.struct(*rest), rank).alias("_copy"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_copy.{c}").alias(c) for c in df.columns])
+
+
 def dedupe_events(df: DataFrame, key: Iterable[str] = TRACKING_KEY) -> DataFrame:
     """One row per stored key, as the source store's primary key would keep.
 
     A NULL key text is not a key: such rows are dropped.  Copies of a key are
-    normally identical re-sends; when they differ an arbitrary copy stays.
+    normally identical re-sends; when they differ ``one_per_key`` decides.
     """
-    key = list(key)
-    return df.where(F.col("create_time").isNotNull()).dropDuplicates(key)
+    return one_per_key(df.where(F.col("create_time").isNotNull()), key)
 
 
 def clean_events(
@@ -186,7 +206,7 @@ def clean_events(
     df = with_event_time(df, precision).where(F.col("event_time").isNotNull())
     if allowed is not None:
         df = filter_event_types(df, allowed)
-    return df.dropDuplicates(TRACKING_KEY)
+    return one_per_key(df)
 
 
 def quarantine_reason(

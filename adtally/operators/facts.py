@@ -22,6 +22,7 @@ from adtally.operators.events import (
     QualityGateError,
     check_columns,
     gate_and_audit,
+    one_per_key,
     project_base_event,
     type_allowed,
     with_event_time,
@@ -103,7 +104,7 @@ def kept_events(timed: DataFrame, allowed: Iterable[str] | None = ALLOWED_EVENT_
     df = timed.where(F.col("event_time").isNotNull())
     if allowed is not None:
         df = df.where(type_allowed(allowed))
-    return df.dropDuplicates(TRACKING_KEY)
+    return one_per_key(df)
 
 
 def facts_from_events(
@@ -235,7 +236,7 @@ KEPT_EVENTS_SQL = f"""
 SELECT * FROM ({_DECODED})
 WHERE event_time IS NOT NULL
   AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
-QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid) = 1
+QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid, custom_track, publisher_id, campaign_id, group_id, id, uid) = 1
 """
 
 # Reference SQL (DuckDB) of the hourly rollup over every decodable row.

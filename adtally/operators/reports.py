@@ -434,7 +434,7 @@ WHERE status = 1 AND id NOT IN (SELECT job_id FROM tracking WHERE job_id IS NOT
 _CLICKS_SQL = f"""
 SELECT * FROM ({DECODED_TRACKING_SQL})
 WHERE event_time IS NOT NULL AND custom_track = 'click'
-QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid) = 1
+QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid, custom_track, publisher_id, campaign_id, group_id, id, uid) = 1
 """
 
 DAILY_ACTIVE_JOBS_SQL = f"""
@@ -451,7 +451,7 @@ SELECT CAST(hour(event_time) AS INTEGER) AS hour_of_day,
        count(CASE WHEN custom_track = 'click' THEN 1 END) / count(DISTINCT CAST(event_time AS DATE)) AS clicks_per_day
 FROM (SELECT * FROM ({DECODED_TRACKING_SQL})
       WHERE event_time IS NOT NULL AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
-      QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid) = 1)
+      QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid, custom_track, publisher_id, campaign_id, group_id, id, uid) = 1)
 GROUP BY 1
 """
 

@@ -122,7 +122,7 @@ from adtally.operators.facts import HOURLY_FACTS_SQL as _FACTS  # noqa: E402
 DEDUPE_TRACKING_SQL = """
 SELECT event_date, create_time, custom_track, job_id, publisher_id, campaign_id, group_id, bid, ts
 FROM tracking WHERE create_time IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid) = 1
+QUALIFY row_number() OVER (PARTITION BY event_date, create_time ORDER BY ts, job_id, bid, custom_track, publisher_id, campaign_id, group_id, id, uid) = 1
 """
 
 QUARANTINE_BAD_EVENTS_SQL = f"""

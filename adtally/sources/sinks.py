@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.timeuuid import uuid_unix_micros
+from adtally.operators.events import dedupe_events
 from adtally.schemas import TRACKING_KEY
 from adtally.tables import path_exists
 
@@ -117,7 +118,7 @@ def write_tracking(events: DataFrame, path: str, sort_by_time: bool = True) -> i
     Within each file rows are ordered by event time.  Returns rows appended.
     """
     spark = events.sparkSession
-    new = events.where(F.col("create_time").isNotNull()).dropDuplicates(TRACKING_KEY)
+    new = dedupe_events(events)
     days = [r[0] for r in new.select("event_date").distinct().collect()]
     stored = stored_keys(spark, path, days)
     if stored is not None:
