@@ -63,13 +63,18 @@ def kept_event_stream(
     """Events the facts count, with a watermark ``lateness`` behind the latest.
 
     Rows without an event time or of other types are dropped, as in the
-    batch build; a key seen again within the allowance counts once.
+    batch build; a key seen again within the allowance counts once.  The
+    watermark follows the latest event time of every decodable row, of any
+    type, so it does not lag when the newest rows are heartbeats.
     """
     timed = stream.select("event_date", *BASE_EVENT_COLUMNS).withColumn(
         "event_time", uuid_event_time("create_time")
     )
-    kept = timed.where(F.col("event_time").isNotNull() & type_allowed(allowed))
-    return kept.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(TRACKING_KEY)
+    marked = timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
+    # The type test names the event time so the optimizer keeps it above the
+    # watermark (predicates without it are pushed below, hiding those rows).
+    counted = F.coalesce(F.col("event_time").isNotNull() & type_allowed(allowed), F.lit(False))
+    return marked.where(counted).dropDuplicatesWithinWatermark(TRACKING_KEY)
 
 
 def hourly_fact_stream(
