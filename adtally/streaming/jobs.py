@@ -43,6 +43,7 @@ from adtally.schemas import (
 from adtally.sources.sinks import write_tracking
 
 BATCH_COLUMN = "batch_id"
+COUNTED = "_counted"
 
 
 def read_tracking_stream(
@@ -71,10 +72,14 @@ def kept_event_stream(
         "event_time", uuid_event_time("create_time")
     )
     marked = timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    # The type test names the event time so the optimizer keeps it above the
-    # watermark (predicates without it are pushed below, hiding those rows).
-    counted = F.coalesce(F.col("event_time").isNotNull() & type_allowed(allowed), F.lit(False))
-    return marked.where(counted).dropDuplicatesWithinWatermark(TRACKING_KEY)
+    # The type test is a column carried through the deduplication and applied
+    # after it: a filter directly above the watermark would be pushed below it
+    # by the optimizer, and the watermark would then ignore other types.
+    # Keying the deduplication on the flag as well keeps one counted row per
+    # key, as the batch build does, whatever other rows share the key.
+    flagged = marked.withColumn(COUNTED, type_allowed(allowed))
+    deduped = flagged.dropDuplicatesWithinWatermark([*TRACKING_KEY, COUNTED])
+    return deduped.where(F.col(COUNTED)).drop(COUNTED)
 
 
 def hourly_fact_stream(
