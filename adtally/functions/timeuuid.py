@@ -18,6 +18,8 @@ UNIX_EPOCH_MICROS = 12219292800000000
 
 # 32 hex digits, version digit 1, RFC 4122 variant (8, 9, a or b).
 _V1_HEX = r"^[0-9a-fA-F]{12}1[0-9a-fA-F]{3}[89abAB][0-9a-fA-F]{15}$"
+# The same key in its usual hyphenated 8-4-4-4-12 form.
+_V1_CANONICAL = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
 
 PRECISION_MICROS = {"microsecond": 1, "millisecond": 1000, "second": 1000000}
 
@@ -33,6 +35,25 @@ def normalized_uuid_hex(c: str | Column) -> Column:
     return F.regexp_replace(s, "-", "")
 
 
+def _ticks(low: Column, mid: Column, high: Column) -> Column:
+    """The 60-bit tick count from the hex time fields (high digits first)."""
+    return F.conv(F.concat(high, mid, low), 16, 10).cast("bigint")
+
+
+def uuid_ticks(c: str | Column) -> Column:
+    """The tick count of a version-1 key, else NULL.
+
+    Keys in the usual hyphenated form are checked with one pattern and cut
+    by position; only other spellings pay for the normalisation.  Both
+    branches accept exactly the same keys.
+    """
+    c = _col(c)
+    h = normalized_uuid_hex(c)
+    other = F.when(h.rlike(_V1_HEX), _ticks(F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 14, 3)))
+    canonical = _ticks(F.substring(c, 1, 8), F.substring(c, 10, 4), F.substring(c, 16, 3))
+    return F.when(c.rlike(_V1_CANONICAL), canonical).otherwise(other)
+
+
 def uuid_unix_micros(c: str | Column) -> Column:
     """Microseconds since 1970 held in a version-1 key, else NULL.
 
@@ -40,11 +61,7 @@ def uuid_unix_micros(c: str | Column) -> Column:
     accepted; anything that is not a version-1, RFC-variant key gives NULL.
     Integer division keeps all 60 bits (a double would lose digits).
     """
-    h = normalized_uuid_hex(c)
-    hex_ticks = F.concat(F.substring(h, 14, 3), F.substring(h, 9, 4), F.substring(h, 1, 8))
-    ticks = F.conv(hex_ticks, 16, 10).cast("bigint")
-    micros = F.call_function("div", ticks, F.lit(10)) - F.lit(UNIX_EPOCH_MICROS)
-    return F.when(h.rlike(_V1_HEX), micros)
+    return F.call_function("div", uuid_ticks(c), F.lit(10)) - F.lit(UNIX_EPOCH_MICROS)
 
 
 def truncate_micros(micros: Column, precision: str = "millisecond") -> Column:
@@ -56,8 +73,13 @@ def truncate_micros(micros: Column, precision: str = "millisecond") -> Column:
 
 
 def uuid_event_time(c: str | Column, precision: str = "millisecond") -> Column:
-    """UTC event time of a version-1 key as a timestamp, cut to a precision."""
-    return F.timestamp_micros(truncate_micros(uuid_unix_micros(c), precision))
+    """UTC event time of a version-1 key as a timestamp, cut to a precision.
+
+    The cut is a ``date_trunc`` of the decoded time (a floor, as
+    ``truncate_micros``), so the decode appears once in the expression.
+    """
+    t = F.timestamp_micros(uuid_unix_micros(c))
+    return t if precision == "microsecond" else F.date_trunc(precision, t)
 
 
 def time_uuid_key(

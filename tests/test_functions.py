@@ -37,6 +37,23 @@ def test_decode_matches_python_uuid(spark):
     assert all(r.micros == r.decoded for r in got)
 
 
+def test_hyphenated_fast_path_agrees_with_normalised_decode(spark):
+    """Keys cut by position and keys normalised first decode alike."""
+    rng = random.Random(11)
+    rows = []
+    for _ in range(200):
+        key = v1_key(rng.randrange(0, 4_000_000_000_000_000), rng.randrange(1 << 48), rng.randrange(1 << 14))
+        bent = rng.choice([key, key.upper(), key[:19] + rng.choice("0c7f") + key[20:], key[:14] + "4" + key[15:]])
+        rows.append((bent,))
+    df = spark.createDataFrame(rows, "k string")
+    both = df.select(
+        uuid_unix_micros("k").alias("plain"),
+        uuid_unix_micros(F.concat(F.lit("{"), F.col("k"), F.lit("}"))).alias("braced"),
+    ).collect()
+    assert all(r.plain == r.braced for r in both)
+    assert any(r.plain is None for r in both) and any(r.plain is not None for r in both)
+
+
 def test_dirty_but_valid_and_invalid_keys(spark):
     key = v1_key(to_micros("2026-03-05 10:20:30.123456"), 0xABCDEF)
     hexkey = key.replace("-", "")
