@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.events import clean_events
+from adtally.functions.timeuuid import DECODED_TRACKING_SQL as _DEC
 
 
 def application_funnel_by_job(application: DataFrame, job: DataFrame) -> DataFrame:
@@ -73,7 +74,6 @@ def reconcile_applications_with_tracking(application: DataFrame, tracking: DataF
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from adtally.functions.timeuuid import DECODED_TRACKING_SQL as _DEC  # noqa: E402
 
 APPLICATION_FUNNEL_BY_JOB_SQL = """
 SELECT a.job_id, count(*)::BIGINT AS applications,

@@ -15,6 +15,9 @@ from adtally.functions.timestamps import parse_client_ts
 from adtally.functions.timeuuid import uuid_event_time
 from adtally.operators.events import clean_events, type_allowed
 from adtally.schemas import ALLOWED_EVENT_TYPES, FACT_KEY
+from adtally.functions.timestamps import PARSED_TS_SQL as _TS
+from adtally.functions.timeuuid import DECODED_TRACKING_SQL as _DEC
+from adtally.operators.facts import HOURLY_FACTS_SQL as _FACTS
 
 
 def clock_skew_audit(tracking: DataFrame) -> DataFrame:
@@ -269,9 +272,6 @@ def merge_facts(history: DataFrame, new_facts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from adtally.functions.timestamps import PARSED_TS_SQL as _TS  # noqa: E402
-from adtally.functions.timeuuid import DECODED_TRACKING_SQL as _DEC  # noqa: E402
-from adtally.operators.facts import HOURLY_FACTS_SQL as _FACTS  # noqa: E402
 
 _DEDUPED_TIMED_SQL = f"""
 SELECT * FROM ({_DEC}) WHERE event_time IS NOT NULL

@@ -18,6 +18,8 @@ from adtally.sources import dimensions as dims
 from adtally.sources import tracking as trk
 from adtally.sources.sinks import write_partitioned
 from adtally.tables import TableDir
+from adtally.functions.timeuuid import DECODED_TRACKING_SQL as _DEC
+from adtally.operators.facts import HOURLY_FACTS_SQL as _FACTS
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableDir:
@@ -116,8 +118,6 @@ def tracking_row_count(spark: SparkSession, tables_dir: str) -> int:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from adtally.functions.timeuuid import DECODED_TRACKING_SQL as _DEC  # noqa: E402
-from adtally.operators.facts import HOURLY_FACTS_SQL as _FACTS  # noqa: E402
 
 DEDUPE_TRACKING_SQL = """
 SELECT event_date, create_time, custom_track, job_id, publisher_id, campaign_id, group_id, bid, ts

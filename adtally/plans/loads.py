@@ -36,11 +36,13 @@ from adtally.plans.defaults import PIPELINE
 from adtally.schemas import ALLOWED_EVENT_TYPES, BASE_EVENT_COLUMNS, FACT_KEY, JOB_DIMENSION_COLUMNS
 from adtally.sources import sinks
 from adtally.sources.tracking import date_prune, key_or_text_micros, scan_since_timeuuid
+from adtally.session import work_dir
 from adtally.tables import path_exists
 
 log = logging.getLogger(__name__)
 
 DAY_US = 86400 * 1000000
+SPAN_COLUMN = "_span"
 
 
 def make_run_id(pipeline: str, start_us: int, until_us: int | None = None) -> str:
@@ -61,7 +63,7 @@ class RunOutcome:
     max_us: int | None = None
 
 
-def _batch(tracking: DataFrame, start_us: int, until_us: int | None, slack_days: int) -> DataFrame:
+def _batch(tracking: DataFrame, start_us: int, until_us: int | None, slack_days: int | None) -> DataFrame:
     """Projected, decoded rows after the mark, ready to persist."""
     rows = scan_since_timeuuid(tracking, start_us, until_us, slack_days, keep_time=None)
     rows = rows.select("event_date", *BASE_EVENT_COLUMNS)
@@ -81,7 +83,7 @@ def run_batch(
     ratio: float = 0.1,
     sources: str = "Cassandra",
     now=None,
-    slack_days: int = 1,
+    slack_days: int | None = 1,
 ) -> tuple[RunOutcome, DataFrame | None]:
     """Read, gate, build and write one run's facts; no ledger row.
 
@@ -140,7 +142,7 @@ def incremental_load(
     now=None,
     until=None,
     start=None,
-    slack_days: int = 1,
+    slack_days: int | None = 1,
 ) -> tuple[RunOutcome, DataFrame]:
     """One hourly run: mark, read, gate, build, write facts, then the ledger.
 
@@ -204,6 +206,34 @@ def parse_step(step) -> int:
     return int(float(number) * scale * 1000000)
 
 
+def stage_backlog(
+    spark: SparkSession, tracking: DataFrame, mark_us: int, step_us: int, slack_days: int = 1
+) -> tuple[DataFrame | None, int]:
+    """Write every event after the mark once, partitioned by run span.
+
+    Span ``i`` holds the events whose time falls in
+    (mark + i * step, mark + (i + 1) * step].  The table is written below
+    the shared folder, so the runs that read it survive a lost executor and
+    each run reads only its own partition.  Returns the staged table (None
+    when nothing is after the mark) and the number of spans.
+    """
+    t = key_or_text_micros()
+    after = (
+        tracking.where(date_prune(mark_us, None, slack_days))
+        .withColumn("_t", t)
+        .where(F.col("_t") > F.lit(mark_us))
+    )
+    span = F.call_function("div", F.col("_t") - F.lit(mark_us + 1), F.lit(step_us)).alias(SPAN_COLUMN)
+    path = work_dir(spark, "catch_up_backlog")
+    obs = Observation("backlog")
+    staged = after.select(*tracking.columns, span).observe(obs, F.max(SPAN_COLUMN).alias("last"))
+    staged.write.partitionBy(SPAN_COLUMN).parquet(path)
+    last = obs.get.get("last")
+    if last is None:
+        return None, 0
+    return spark.read.parquet(path), int(last) + 1
+
+
 def catch_up_backlog(
     spark: SparkSession,
     tracking: DataFrame,
@@ -219,31 +249,26 @@ def catch_up_backlog(
 ) -> tuple[list[RunOutcome], DataFrame]:
     """Incremental runs of at most ``step`` of event time until none is left.
 
-    One aggregate finds the latest readable time after the mark; each run
-    then covers (cursor, cursor + step] and the next starts at its end.
-    Returns the outcomes and the facts of all runs summed per key, which
-    equal one incremental run from the same mark whatever the step.
+    The events after the mark are read once and staged by span
+    (``stage_backlog``); run ``i`` then covers (cursor, cursor + step] from
+    its own partition and the next starts at its end, each with its ledger
+    row.  A row stored on a day far from its event time still lands in the
+    run of its event time.  Returns the outcomes and the facts of all runs
+    summed per key, which equal one incremental run from the same mark
+    whatever the step.
     """
     step_us = parse_step(step)
     mark_us = ldg.watermark_micros(spark, ledger, pipeline)
-    t = key_or_text_micros()
-    last = (
-        tracking.where(date_prune(mark_us, None, slack_days))
-        .select(t.alias("t"))
-        .where(F.col("t") > F.lit(mark_us))
-        .agg(F.max("t"))
-        .first()[0]
-    )
+    staged, spans = stage_backlog(spark, tracking, mark_us, step_us, slack_days)
     outcomes: list[RunOutcome] = []
-    cursor = mark_us
-    while last is not None and cursor < last:
-        until = cursor + step_us
+    for i in range(spans):
+        cursor = mark_us + i * step_us
+        rows = staged.where(F.col(SPAN_COLUMN) == i).drop(SPAN_COLUMN)
         outcome, _ = incremental_load(
-            spark, tracking, job, ledger, facts_path, pipeline, ratio, sources, now,
-            until=until, start=cursor, slack_days=slack_days,
+            spark, rows, job, ledger, facts_path, pipeline, ratio, sources, now,
+            until=cursor + step_us, start=cursor, slack_days=None,
         )
         outcomes.append(outcome)
-        cursor = until
     written = [o.run_id for o in outcomes if o.status == "SUCCESS"]
     if not written:
         base = facts_from_events(
