@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adtally.functions.timeuuid import DECODED_TRACKING_SQL, uuid_unix_micros
 from adtally.operators.events import clean_events, dedupe_events
 from adtally.schemas import ALLOWED_EVENT_TYPES
+from adtally.sources.dimensions import parse_publisher_settings
 
 
 def _sum0(c: str):
@@ -129,6 +130,36 @@ def group_budget_utilization(facts: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def publisher_country_spend(facts: DataFrame, publishers: DataFrame) -> DataFrame:
+    """Clicks and spend per publisher and target market.
+
+    The facts carry no country, so a publisher's totals are shown against
+    each distinct country of its target list, with ``spend_share`` the
+    spend split evenly over those countries.  A publisher with no list, or
+    missing from the publisher master, gets one row with a NULL country, so
+    ``spend_share`` sums to the whole fact-table spend.  The facts are summed
+    per publisher before the join, and the list is exploded on the
+    publisher side, so nothing grows with the fact table but the one sum.
+    """
+    per = facts.groupBy("publisher_id").agg(
+        _sum0("clicks").alias("clicks"),
+        F.coalesce(F.sum("spend_hour"), F.lit(0.0)).cast("double").alias("spend"),
+    )
+    settings = parse_publisher_settings(publishers).select(
+        F.col("id").alias("publisher_id"), F.array_distinct("countries").alias("countries")
+    )
+    n = F.coalesce(F.size("countries"), F.lit(0))
+    joined = per.join(settings, "publisher_id", "left").withColumn("countries_targeted", n.cast("int"))
+    return joined.select(
+        "publisher_id",
+        F.explode_outer(F.when(F.col("countries_targeted") > 0, F.col("countries"))).alias("country"),
+        "countries_targeted",
+        "clicks",
+        "spend",
+        (F.col("spend") / F.greatest(F.col("countries_targeted"), F.lit(1))).alias("spend_share"),
+    )
+
+
 def campaign_spend_pacing(facts: DataFrame) -> DataFrame:
     """Daily spend per campaign with the running total to date."""
     daily = facts.groupBy("campaign_id", "dates").agg(
@@ -309,6 +340,23 @@ FROM fact_history GROUP BY campaign_id
 ORDER BY total_spend DESC NULLS LAST, campaign_id NULLS LAST
 """
 
+PUBLISHER_COUNTRY_SPEND_SQL = """
+WITH per AS (
+  SELECT publisher_id, coalesce(sum(clicks), 0)::BIGINT AS clicks, coalesce(sum(spend_hour), 0)::DOUBLE AS spend
+  FROM fact_history GROUP BY publisher_id),
+pub AS (
+  SELECT id AS publisher_id,
+         list_distinct(list_filter(list_transform(string_split(countries, ','), lambda x: trim(x)),
+                                   lambda x: x <> '')) AS cs
+  FROM master_publisher),
+j AS (
+  SELECT per.*, pub.cs, coalesce(len(pub.cs), 0)::INTEGER AS countries_targeted
+  FROM per LEFT JOIN pub USING (publisher_id))
+SELECT publisher_id, unnest(CASE WHEN countries_targeted > 0 THEN cs ELSE [NULL::VARCHAR] END) AS country,
+       countries_targeted, clicks, spend, spend / greatest(countries_targeted, 1) AS spend_share
+FROM j
+"""
+
 JOB_CONVERSION_RATE_SQL = f"""
 SELECT job_id, total_clicks, total_conversions,
        {_pct_sql('total_conversions * 100', 'total_clicks')} AS conversion_rate_pct

@@ -48,6 +48,12 @@ def group_budget_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.group_budget_utilization(t.fact_history, t.ad_group)
 
 
+def publisher_country_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and spend per publisher and target country."""
+    t = _tables(spark, tables_dir)
+    return rp.publisher_country_spend(t.fact_history, t.master_publisher)
+
+
 def campaign_spend_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily campaign spend with the running total."""
     return rp.campaign_spend_pacing(_tables(spark, tables_dir).fact_history)

@@ -22,6 +22,7 @@ CASES = {
     "publisher_funnel": (report_runs.publisher_funnel, reports.PUBLISHER_FUNNEL_SQL),
     "group_budget_utilization": (report_runs.group_budget_utilization, reports.GROUP_BUDGET_UTILIZATION_SQL),
     "campaign_spend_pacing": (report_runs.campaign_spend_pacing, reports.CAMPAIGN_SPEND_PACING_SQL),
+    "publisher_country_spend": (report_runs.publisher_country_spend, reports.PUBLISHER_COUNTRY_SPEND_SQL),
     "top_jobs_by_spend_per_campaign": (
         report_runs.top_jobs_by_spend_per_campaign, reports.TOP_JOBS_BY_SPEND_PER_CAMPAIGN_SQL,
     ),
