@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adtally.operators.events import clean_events
@@ -48,6 +49,27 @@ def dedupe_applicants(application: DataFrame) -> DataFrame:
     )
 
 
+def application_stage_by_publisher(application: DataFrame) -> DataFrame:
+    """Per publisher and pipeline stage: applications, distinct applicants and scores.
+
+    Compares channels by how far their applicants get.  Applicants are
+    counted by normalised e-mail; blank e-mails count as applications but
+    not as applicants.  ``stage_share`` is the stage's part of the
+    publisher's applications.  The share is taken over the aggregated rows
+    (at most one per stage), so a publisher that brings most applications
+    adds no extra load to one task.
+    """
+    key = email_key()
+    per = application.groupBy("publisher_id", F.col("status").alias("stage")).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_distinct(F.when(key != "", key)).alias("applicants"),
+        F.count_if(F.col("is_rejected") == 1).alias("rejected"),
+        F.avg("score").alias("mean_score"),
+    )
+    total = F.sum("applications").over(Window.partitionBy("publisher_id"))
+    return per.withColumn("stage_share", F.col("applications") / total)
+
+
 def reconcile_applications_with_tracking(application: DataFrame, tracking: DataFrame) -> DataFrame:
     """Per job: recorded applications against tracked application events."""
     apps = application.where(F.col("job_id").isNotNull()).select(
@@ -97,6 +119,16 @@ WHERE email_key IS NOT NULL AND email_key <> ''
 GROUP BY email_key
 """
 
+APPLICATION_STAGE_BY_PUBLISHER_SQL = r"""
+SELECT publisher_id, status AS stage, count(*)::BIGINT AS applications,
+       count(DISTINCT CASE WHEN k <> '' THEN k END)::BIGINT AS applicants,
+       count(CASE WHEN is_rejected = 1 THEN 1 END)::BIGINT AS rejected,
+       avg(score)::DOUBLE AS mean_score,
+       count(*) / sum(count(*)) OVER (PARTITION BY publisher_id) AS stage_share
+FROM (SELECT *, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS k FROM application)
+GROUP BY publisher_id, status
+"""
+
 RECONCILE_APPLICATIONS_WITH_TRACKING_SQL = f"""
 WITH ev AS (
   SELECT * FROM ({_DEC})

@@ -75,6 +75,11 @@ def dedupe_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.dedupe_applicants(_tables(spark, tables_dir).application)
 
 
+def application_stage_by_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications per publisher and pipeline stage."""
+    return ap.application_stage_by_publisher(_tables(spark, tables_dir).application)
+
+
 def reconcile_applications_with_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded applications against tracked application events, per job."""
     t = _tables(spark, tables_dir)

@@ -53,6 +53,9 @@ CASES = {
     ),
     "application_funnel_by_job": (audit_runs.application_funnel_by_job, applications.APPLICATION_FUNNEL_BY_JOB_SQL),
     "dedupe_applicants": (audit_runs.dedupe_applicants, applications.DEDUPE_APPLICANTS_SQL),
+    "application_stage_by_publisher": (
+        audit_runs.application_stage_by_publisher, applications.APPLICATION_STAGE_BY_PUBLISHER_SQL,
+    ),
     "reconcile_applications_with_tracking": (
         audit_runs.reconcile_applications_with_tracking, applications.RECONCILE_APPLICATIONS_WITH_TRACKING_SQL,
     ),
