@@ -253,3 +253,21 @@ def assign_event_keys(
         F.to_date(t).alias("event_date"),
         F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSS").alias("ts"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_ALLOWED_SQL = ", ".join(f"'{t}'" for t in ALLOWED_EVENT_TYPES)
+
+FILTER_EVENT_TYPES_SQL = f"""
+SELECT event_date, create_time, custom_track, job_id, publisher_id, bid, ts
+FROM tracking WHERE custom_track IN ({_ALLOWED_SQL})
+"""
+
+EVENT_TYPE_AUDIT_SQL = f"""
+SELECT count(*)::BIGINT AS total_rows,
+       count(CASE WHEN custom_track IN ({_ALLOWED_SQL}) THEN 1 END)::BIGINT AS kept_rows,
+       (count(*) - count(CASE WHEN custom_track IN ({_ALLOWED_SQL}) THEN 1 END))::BIGINT AS dropped_rows
+FROM tracking
+"""

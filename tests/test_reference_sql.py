@@ -6,7 +6,7 @@ repeated keys).
 
 import pytest
 
-from adtally.operators import applications, audits, facts, reports
+from adtally.operators import applications, audits, events, facts, reports
 from adtally.plans import audit_runs, fact_runs, io_runs, report_runs
 from adtally.sources import dimensions, tracking
 
@@ -14,6 +14,8 @@ from oracle import assert_same_rows, duck
 
 CASES = {
     "hourly_metrics": (fact_runs.hourly_metrics, facts.HOURLY_METRICS_SQL),
+    "filter_event_types": (fact_runs.filter_event_types, events.FILTER_EVENT_TYPES_SQL),
+    "event_type_audit": (fact_runs.event_type_audit, events.EVENT_TYPE_AUDIT_SQL),
     "build_hourly_facts": (fact_runs.build_hourly_facts, facts.HOURLY_FACTS_SQL),
     "campaign_spend": (report_runs.campaign_spend, reports.CAMPAIGN_SPEND_SQL),
     "job_conversion_rate": (report_runs.job_conversion_rate, reports.JOB_CONVERSION_RATE_SQL),
