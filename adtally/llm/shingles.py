@@ -61,8 +61,8 @@ def text_slices(
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and each text's first word as an index into them.
+def word_hashes_and_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of every word, and each text's first word as an index.
 
     Words are runs without ASCII white space; A-Z count as a-z.
     """
@@ -80,7 +80,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes, starts, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     A text of fewer words has its whole sequence as one shingle; a text without
     words has none.
     """
-    words, first = word_hashes(data, offsets)
+    words, _, first = word_hashes_and_starts(data, offsets)
     counts = np.diff(first)
     sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     at = np.concatenate([[0], np.cumsum(sizes)])
