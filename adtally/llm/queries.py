@@ -6,12 +6,79 @@ Each function takes the session and the folder that holds `documents.parquet`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtally.llm import minhash
+from adtally.llm import language, lattice, lines, minhash, mixing, packing, secrets, token_files, top_k, vectors
+from adtally.session import work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles are at least 85 % alike."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return minhash.near_duplicates(docs, width=3, similarity=(17, 20))
+
+
+def pack_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 1,024 tokens."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as bit-packed token files and list what they hold."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(docs, path, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2)
+    return token_files.read_token_files(spark, path)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and what it lost."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", F.length("text").alias("before"))
+    cut = lines.drop_repeated_passages(docs)
+    return cut.select("doc_id", (F.col("before") - F.length("text")).alias("removed_chars"), "text")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weight of every document for balanced sources, languages and topics, and a sample."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    topic = mixing.topic_of(F.col("text"))
+    return mixing.mix_to_targets(
+        docs.withColumn("topic", topic), {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("topic")}
+    ).drop("text", "n_chars")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    profiles = language.learn_profiles(docs.where(~held_out), "lang")
+    return language.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a subword model of six sevenths of them."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = lattice.score_texts(docs, ~held_out, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    table = top_k.quantized(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), "embedding", 64)
+    return top_k.top_k_products(table, table.where(F.col("vec_id") % 20 == 0))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document; a source is an owner, and each document a repository of it."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return secrets.find_secrets(docs, repository=F.col("doc_id"), owner=F.col("source"))
