@@ -94,7 +94,7 @@ def drop_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     width: int = 3,
-    least_words: int = 15,
+    least_words: int = 8,
     bitmap_bits: int = 1 << 26,
 ) -> DataFrame:
     """Cut repeated passages out of `text_column`; all rows and columns stay.
