@@ -36,7 +36,7 @@ def fact_measures(bid_col: str = "bid", with_priced_clicks: bool = False) -> lis
     """
     out = [
         F.count_if(is_type("click")).alias("clicks"),
-        F.round(F.avg(click_bid(bid_col)), 2).cast("decimal(18,2)").alias("bid_set"),
+        bid_set_from_totals(F.sum(click_bid(bid_col)), F.count(click_bid(bid_col))).alias("bid_set"),
         spend_expr(bid_col).alias("spend_hour"),
         F.count_if(is_type("conversion")).alias("conversion"),
         F.count_if(is_type("qualified")).alias("qualified_application"),

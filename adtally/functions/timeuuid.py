@@ -17,9 +17,9 @@ UNIX_EPOCH_TICKS = 122192928000000000
 UNIX_EPOCH_MICROS = 12219292800000000
 
 # 32 hex digits, version digit 1, RFC 4122 variant (8, 9, a or b).
-_V1_HEX = r"^[0-9a-fA-F]{12}1[0-9a-fA-F]{3}[89abAB][0-9a-fA-F]{15}$"
+_V1_HEX = r"^[0-9a-fA-F]{12}1[0-9a-fA-F]{3}[89abAB][0-9a-fA-F]{15}\z"
 # The same key in its usual hyphenated 8-4-4-4-12 form.
-_V1_CANONICAL = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
+_V1_CANONICAL = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}\z"
 
 PRECISION_MICROS = {"microsecond": 1, "millisecond": 1000, "second": 1000000}
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.measures import MONEY
+
 from adtally.functions.timeuuid import DECODED_TRACKING_SQL, uuid_unix_micros
 from adtally.operators.events import clean_events, dedupe_events
 from adtally.schemas import ALLOWED_EVENT_TYPES
@@ -31,6 +33,11 @@ def pct(num, den):
     return F.when(den != 0, F.round(F.try_divide(n, d), 2)).cast("decimal(20,2)")
 
 
+def _spend(c: str = "spend_hour"):
+    """Summed money, exact: 0.1 and 0.2 make 0.3."""
+    return F.sum(F.col(c).cast(MONEY))
+
+
 # ---------------------------------------------------------------- fact table
 
 
@@ -40,7 +47,7 @@ def campaign_spend(facts: DataFrame) -> DataFrame:
         facts.groupBy("campaign_id")
         .agg(
             F.sum("clicks").cast("bigint").alias("total_clicks"),
-            F.sum("spend_hour").cast("double").alias("total_spend"),
+            _spend().cast("double").alias("total_spend"),
         )
         .orderBy(F.desc_nulls_last("total_spend"), F.asc_nulls_last("campaign_id"))
     )
@@ -75,7 +82,7 @@ def company_spend_report(facts: DataFrame, company: DataFrame) -> DataFrame:
         _sum0("clicks").alias("total_clicks"),
         _sum0("conversion").alias("total_conversions"),
         _sum0("qualified_application").alias("total_qualified"),
-        F.sum("spend_hour").cast("double").alias("total_spend"),
+        _spend().cast("double").alias("total_spend"),
     )
     names = company.select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
     return agg.join(names, "company_id", "left").select(
@@ -90,7 +97,7 @@ def publisher_funnel(facts: DataFrame, publishers: DataFrame) -> DataFrame:
         _sum0("conversion").alias("conversions"),
         _sum0("qualified_application").alias("qualified"),
         _sum0("disqualified_application").alias("disqualified"),
-        F.coalesce(F.sum("spend_hour"), F.lit(0.0)).cast("double").alias("spend"),
+        F.coalesce(_spend(), F.lit(0)).cast("double").alias("spend"),
     )
     names = publishers.select(F.col("id").alias("publisher_id"), "publisher_name")
     out = agg.join(names, "publisher_id", "left")
@@ -112,21 +119,23 @@ def group_budget_utilization(facts: DataFrame, groups: DataFrame) -> DataFrame:
     spend = (
         facts.where(F.col("group_id").isNotNull() & (F.col("group_id") != 0))
         .groupBy("group_id")
-        .agg(F.sum("spend_hour").alias("spend"))
+        .agg(_spend().alias("spend"))
     )
     g = groups.select(F.col("id").alias("group_id"), "company_id", "campaign_id", F.col("budget_group").alias("budget"))
     out = g.join(spend, "group_id", "left").withColumn(
-        "spend", F.coalesce(F.col("spend"), F.lit(0.0)).cast("double")
+        "spend", F.coalesce(F.col("spend"), F.lit(0))
     )
     budget = F.col("budget")
     return out.select(
         "group_id",
         "company_id",
         "campaign_id",
-        "spend",
+        F.col("spend").cast("double"),
         budget.cast("double").alias("budget"),
-        F.when(budget.isNotNull() & (budget != 0), F.round(F.col("spend") / budget * 100, 2)).alias("utilization_pct"),
-        F.when(budget.isNotNull(), F.col("spend") > budget).alias("over_budget"),
+        F.when(budget.isNotNull() & (budget != 0), F.round(F.col("spend").cast("double") / budget * 100, 2)).alias(
+            "utilization_pct"
+        ),
+        F.when(budget.isNotNull(), F.col("spend") > budget.cast(MONEY)).alias("over_budget"),
     )
 
 
@@ -143,7 +152,7 @@ def publisher_country_spend(facts: DataFrame, publishers: DataFrame) -> DataFram
     """
     per = facts.groupBy("publisher_id").agg(
         _sum0("clicks").alias("clicks"),
-        F.coalesce(F.sum("spend_hour"), F.lit(0.0)).cast("double").alias("spend"),
+        F.coalesce(_spend(), F.lit(0)).cast("double").alias("spend"),
     )
     settings = parse_publisher_settings(publishers).select(
         F.col("id").alias("publisher_id"), F.array_distinct("countries").alias("countries")
@@ -164,7 +173,7 @@ def campaign_spend_pacing(facts: DataFrame) -> DataFrame:
     """Daily spend per campaign with the running total to date."""
     daily = facts.groupBy("campaign_id", "dates").agg(
         _sum0("clicks").alias("day_clicks"),
-        F.coalesce(F.sum("spend_hour"), F.lit(0.0)).cast("double").alias("day_spend"),
+        F.coalesce(_spend(), F.lit(0)).cast("double").alias("day_spend"),
     )
     w = Window.partitionBy("campaign_id").orderBy("dates").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
@@ -177,7 +186,7 @@ def top_jobs_by_spend_per_campaign(facts: DataFrame, k: int = 3) -> DataFrame:
     spend = (
         facts.where(F.col("job_id").isNotNull())
         .groupBy("campaign_id", "job_id")
-        .agg(F.sum("spend_hour").alias("spend"))
+        .agg(_spend().alias("spend"))
         .where(F.col("spend").isNotNull())
     )
     w = Window.partitionBy("campaign_id").orderBy(F.desc("spend"), F.asc("job_id"))
@@ -188,7 +197,7 @@ def top_jobs_by_spend_per_campaign(facts: DataFrame, k: int = 3) -> DataFrame:
 def publisher_share_of_campaign(facts: DataFrame) -> DataFrame:
     """Each publisher's share of its campaign's spend."""
     spend = facts.groupBy("campaign_id", "publisher_id").agg(
-        F.coalesce(F.sum("spend_hour"), F.lit(0.0)).cast("double").alias("spend")
+        F.coalesce(_spend(), F.lit(0)).cast("double").alias("spend")
     )
     # A campaign holds at most one row per publisher here, so the window's
     # partitions stay small however hot the campaign is.
@@ -204,7 +213,7 @@ def spend_rollup_company_campaign_group(facts: DataFrame) -> DataFrame:
     out = facts.rollup("company_id", "campaign_id", "group_id").agg(
         F.grouping_id().alias("gid"),
         _sum0("clicks").alias("clicks"),
-        F.sum("spend_hour").cast("double").alias("spend"),
+        _spend().cast("double").alias("spend"),
     )
     level = F.lit(3) - F.bit_count("gid")
     return out.select(level.cast("int").alias("level"), "company_id", "campaign_id", "group_id", "clicks", "spend")

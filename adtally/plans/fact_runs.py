@@ -53,13 +53,18 @@ def filter_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_type_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total, kept and dropped rows of the event-type filter."""
-    return ev.event_type_audit(_tables(spark, tables_dir).tracking)
+    audit = ev.event_type_audit(_tables(spark, tables_dir).tracking)
+    ev.warn_on_dropped(audit.first(), "event_type_audit")
+    return audit
 
 
 def event_time_gate(spark: SparkSession, tables_dir: str, ratio: float = 0.1) -> DataFrame:
-    """The event-time gate's statistics row (the load jobs raise on it)."""
+    """The event-time gate's statistics row; raises when the gate fails."""
     tracking = _tables(spark, tables_dir).tracking.select("create_time")
-    return ev.event_time_gate(ev.with_event_time(tracking), ratio)
+    gate = ev.event_time_gate(ev.with_event_time(tracking), ratio)
+    row = gate.first()
+    ev.raise_unless_passed(row["total"], row["invalid"], ratio, "event_time_gate")
+    return gate
 
 
 def drop_invalid_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:

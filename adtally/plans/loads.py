@@ -35,8 +35,8 @@ from adtally.plans import ledger as ldg
 from adtally.plans.defaults import PIPELINE
 from adtally.schemas import ALLOWED_EVENT_TYPES, BASE_EVENT_COLUMNS, FACT_KEY, JOB_DIMENSION_COLUMNS
 from adtally.sources import sinks
-from adtally.sources.tracking import date_prune, key_or_text_micros, scan_since_timeuuid
-from adtally.session import work_dir
+from adtally.sources.tracking import key_or_text_micros, scan_since_timeuuid
+from adtally.session import delete_dir, work_dir
 from adtally.tables import path_exists
 
 log = logging.getLogger(__name__)
@@ -45,9 +45,12 @@ DAY_US = 86400 * 1000000
 SPAN_COLUMN = "_span"
 
 
-def make_run_id(pipeline: str, start_us: int, until_us: int | None = None) -> str:
-    """Stable id of a run: the same pipeline and start mark give the same id."""
-    return f"{pipeline}-{start_us}" + ("" if until_us is None else f"-{until_us}")
+def make_run_id(pipeline: str, start_us: int) -> str:
+    """Stable id of a run: the same pipeline and start mark give the same id.
+
+    However far a run reads, a rerun from its mark replaces what it left.
+    """
+    return f"{pipeline}-{start_us}"
 
 
 @dataclass
@@ -63,9 +66,9 @@ class RunOutcome:
     max_us: int | None = None
 
 
-def _batch(tracking: DataFrame, start_us: int, until_us: int | None, slack_days: int | None) -> DataFrame:
+def _batch(tracking: DataFrame, start_us: int, until_us: int | None, day_marks: DataFrame | None = None) -> DataFrame:
     """Projected, decoded rows after the mark, ready to persist."""
-    rows = scan_since_timeuuid(tracking, start_us, until_us, slack_days, keep_time=None)
+    rows = scan_since_timeuuid(tracking, start_us, until_us, keep_time=None, day_marks=day_marks)
     rows = rows.select("event_date", *BASE_EVENT_COLUMNS)
     return rows.withColumn("event_us", uuid_unix_micros("create_time")).withColumn(
         "event_time", F.timestamp_micros(F.col("event_us") - F.pmod("event_us", F.lit(1000)))
@@ -83,7 +86,7 @@ def run_batch(
     ratio: float = 0.1,
     sources: str = "Cassandra",
     now=None,
-    slack_days: int | None = 1,
+    day_marks: DataFrame | None = None,
 ) -> tuple[RunOutcome, DataFrame | None]:
     """Read, gate, build and write one run's facts; no ledger row.
 
@@ -91,8 +94,8 @@ def run_batch(
     """
     stage = "incremental_load"
     check_columns(job, JOB_DIMENSION_COLUMNS, stage)
-    run_id = make_run_id(pipeline, start_us, until_us)
-    batch = _batch(tracking, start_us, until_us, slack_days).persist(StorageLevel.MEMORY_AND_DISK)
+    run_id = make_run_id(pipeline, start_us)
+    batch = _batch(tracking, start_us, until_us, day_marks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = F.col("event_us").isNotNull()
         kept = valid & type_allowed(ALLOWED_EVENT_TYPES)
@@ -142,30 +145,35 @@ def incremental_load(
     now=None,
     until=None,
     start=None,
-    slack_days: int | None = 1,
+    day_marks: DataFrame | None = None,
 ) -> tuple[RunOutcome, DataFrame]:
     """One hourly run: mark, read, gate, build, write facts, then the ledger.
 
     ``until`` caps the run's event time (catch-up and trailing real time);
-    ``start`` overrides the ledger mark.  Returns the outcome and the run's
-    facts as stored (no rows when nothing was written).  A failed gate
-    appends a FAILED ledger row carrying the start mark and raises.
+    ``start`` overrides the ledger mark; ``day_marks`` spares the scan stored
+    days without new events.  Returns the outcome and the run's facts as
+    stored (no rows when nothing was written).  Any error appends a FAILED
+    ledger row carrying the start mark, and is raised.
     """
     start_us = ldg.watermark_micros(spark, ledger, pipeline) if start is None else to_micros(start)
     until_us = None if until is None else to_micros(until)
-    outcome, err = run_batch(
-        spark, tracking, job, facts_path, start_us, until_us, pipeline, ratio, sources, now, slack_days
-    )
-    if err is not None:
-        ldg.record_run(spark, ledger, pipeline, start_us, start_us, 0, "FAILED", now, outcome.run_id)
-        raise err
+    try:
+        outcome, err = run_batch(
+            spark, tracking, job, facts_path, start_us, until_us, pipeline, ratio, sources, now, day_marks
+        )
+        if err is not None:
+            raise err
+    except Exception:
+        run_id = make_run_id(pipeline, start_us)
+        ldg.record_run(spark, ledger, pipeline, start_us, start_us, 0, "FAILED", now, run_id)
+        raise
     if outcome.status == "SUCCESS":
         ldg.record_run(
             spark, ledger, pipeline, outcome.min_us, outcome.max_us, outcome.rows, "SUCCESS", now, outcome.run_id
         )
     if outcome.status == "SUCCESS" and path_exists(spark, facts_path):
         return outcome, read_run_facts(spark, facts_path, [outcome.run_id])
-    empty = facts_from_events(kept_events(_batch(tracking, start_us, until_us, slack_days)), job, sources, now, with_priced_clicks=True)
+    empty = facts_from_events(kept_events(_batch(tracking, start_us, until_us, day_marks)), job, sources, now, with_priced_clicks=True)
     return outcome, empty.withColumn("run_id", F.lit(outcome.run_id)).limit(0)
 
 
@@ -207,31 +215,21 @@ def parse_step(step) -> int:
 
 
 def stage_backlog(
-    spark: SparkSession, tracking: DataFrame, mark_us: int, step_us: int, slack_days: int = 1
-) -> tuple[DataFrame | None, int]:
+    spark: SparkSession, tracking: DataFrame, mark_us: int, step_us: int, path: str, day_marks: DataFrame | None = None
+) -> DataFrame:
     """Write every event after the mark once, partitioned by run span.
 
     Span ``i`` holds the events whose time falls in
-    (mark + i * step, mark + (i + 1) * step].  The table is written below
-    the shared folder, so the runs that read it survive a lost executor and
-    each run reads only its own partition.  Returns the staged table (None
-    when nothing is after the mark) and the number of spans.
+    (mark + i * step, mark + (i + 1) * step].  Only the columns that facts need
+    are written, and each run then reads its own partition.
     """
     t = key_or_text_micros()
-    after = (
-        tracking.where(date_prune(mark_us, None, slack_days))
-        .withColumn("_t", t)
-        .where(F.col("_t") > F.lit(mark_us))
-    )
-    span = F.call_function("div", F.col("_t") - F.lit(mark_us + 1), F.lit(step_us)).alias(SPAN_COLUMN)
-    path = work_dir(spark, "catch_up_backlog")
-    obs = Observation("backlog")
-    staged = after.select(*tracking.columns, span).observe(obs, F.max(SPAN_COLUMN).alias("last"))
-    staged.write.partitionBy(SPAN_COLUMN).parquet(path)
-    last = obs.get.get("last")
-    if last is None:
-        return None, 0
-    return spark.read.parquet(path), int(last) + 1
+    span = F.call_function("div", t - F.lit(mark_us + 1), F.lit(step_us)).alias(SPAN_COLUMN)
+    rows = scan_since_timeuuid(tracking, mark_us, keep_time=None, day_marks=day_marks)
+    rows = rows.select("event_date", *BASE_EVENT_COLUMNS, span).hint("rebalance", SPAN_COLUMN)
+    rows.write.partitionBy(SPAN_COLUMN).parquet(path)
+    schema = rows.schema
+    return spark.read.schema(schema).parquet(path)
 
 
 def catch_up_backlog(
@@ -245,34 +243,54 @@ def catch_up_backlog(
     ratio: float = 0.1,
     sources: str = "Cassandra",
     now=None,
-    slack_days: int = 1,
+    day_marks: DataFrame | None = None,
 ) -> tuple[list[RunOutcome], DataFrame]:
     """Incremental runs of at most ``step`` of event time until none is left.
 
-    The events after the mark are read once and staged by span
-    (``stage_backlog``); run ``i`` then covers (cursor, cursor + step] from
-    its own partition and the next starts at its end, each with its ledger
-    row.  A row stored on a day far from its event time still lands in the
-    run of its event time.  Returns the outcomes and the facts of all runs
-    summed per key, which equal one incremental run from the same mark
-    whatever the step.
+    The events after the mark are read once, staged by span (``stage_backlog``)
+    and gated together, so the step does not decide whether they pass.  Each
+    span that holds facts' events gets one run, which starts at the ledger's
+    mark as an incremental run would: one that crashed anywhere is replaced by
+    the next run of either kind.  Returns the outcomes and the facts of all runs
+    summed per key, which equal one incremental run from the same mark.
     """
     step_us = parse_step(step)
     mark_us = ldg.watermark_micros(spark, ledger, pipeline)
-    staged, spans = stage_backlog(spark, tracking, mark_us, step_us, slack_days)
+    path = work_dir(spark, "catch_up_backlog")
     outcomes: list[RunOutcome] = []
-    for i in range(spans):
-        cursor = mark_us + i * step_us
-        rows = staged.where(F.col(SPAN_COLUMN) == i).drop(SPAN_COLUMN)
-        outcome, _ = incremental_load(
-            spark, rows, job, ledger, facts_path, pipeline, ratio, sources, now,
-            until=cursor + step_us, start=cursor, slack_days=None,
+    try:
+        staged = stage_backlog(spark, tracking, mark_us, step_us, path, day_marks)
+        decoded = uuid_unix_micros("create_time").isNotNull()
+        spans = (
+            staged.groupBy(SPAN_COLUMN)
+            .agg(
+                F.count(F.lit(1)).alias("total"),
+                F.count_if(~decoded).alias("invalid"),
+                F.count_if(decoded & type_allowed(ALLOWED_EVENT_TYPES)).alias("kept"),
+            )
+            .collect()
         )
-        outcomes.append(outcome)
+        if spans:
+            try:
+                raise_unless_passed(
+                    sum(r["total"] for r in spans), sum(r["invalid"] for r in spans), ratio, "catch_up_backlog"
+                )
+            except QualityGateError:
+                run_id = make_run_id(pipeline, mark_us)
+                ldg.record_run(spark, ledger, pipeline, mark_us, mark_us, 0, "FAILED", now, run_id)
+                raise
+        for span in sorted(r[SPAN_COLUMN] for r in spans if r["kept"]):
+            rows = staged.where(F.col(SPAN_COLUMN) == span).drop(SPAN_COLUMN)
+            outcome, _ = incremental_load(
+                spark, rows, job, ledger, facts_path, pipeline, 1.0, sources, now, until=mark_us + (span + 1) * step_us
+            )
+            outcomes.append(outcome)
+    finally:
+        delete_dir(spark, path)
     written = [o.run_id for o in outcomes if o.status == "SUCCESS"]
     if not written:
         base = facts_from_events(
-            kept_events(_batch(tracking, mark_us, mark_us, slack_days)), job, sources, now, with_priced_clicks=True
+            kept_events(_batch(tracking, mark_us, mark_us)), job, sources, now, with_priced_clicks=True
         )
         return outcomes, sum_run_facts(base.limit(0))
     return outcomes, sum_run_facts(read_run_facts(spark, facts_path, written))
@@ -331,8 +349,9 @@ def backfill_date_range(
     The fact table is partitioned by ``dates``.  Dates of the range with new
     facts are replaced through dynamic partition overwrite; dates of the
     range left without any fact are overwritten empty.  Other dates are not
-    touched, and a rerun leaves the table unchanged.  The gate counts the
-    rows stored within one day of the range.
+    touched, and a rerun leaves the table unchanged.  Events are chosen by
+    their own time, on whichever day they are stored; the gate counts the rows
+    stored within one day of the range.
     """
     stage = "backfill_date_range"
     lo = dt.date.fromisoformat(str(from_date))
@@ -341,13 +360,12 @@ def backfill_date_range(
     near = tracking.where(
         F.col("event_date").between(F.lit(lo - dt.timedelta(days=1)), F.lit(hi + dt.timedelta(days=1)))
     )
-    timed = fact_base(near, stage)
     valid = F.col("event_time").isNotNull()
-    s = timed.agg(
+    s = fact_base(near, stage).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(~valid).alias("invalid")
     ).first()
     raise_unless_passed(s["total"], s["invalid"], ratio, stage)
-    in_range = timed.where(F.to_date("event_time").between(F.lit(lo), F.lit(hi)))
+    in_range = fact_base(tracking, stage).where(F.to_date("event_time").between(F.lit(lo), F.lit(hi)))
     facts = facts_from_events(kept_events(in_range), job, sources, now)
     obs = Observation("backfilled_dates")
     facts = facts.observe(obs, F.collect_set("dates").alias("dates"))

@@ -45,3 +45,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/adtally/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_dir`` named in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -1,11 +1,16 @@
 """Incremental, retried, catch-up and backfill loads against a ledger copy."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from adtally.functions.timestamps import to_micros
+from adtally.functions.timeuuid import uuid_unix_micros
 from adtally.operators.facts import build_hourly_facts
 from adtally.plans import ledger as ldg
 from adtally.plans import loads
+from adtally.sources.tracking import key_or_text_micros, scan_since_timeuuid, stored_day_marks
 from adtally.tables import TableDir
 
 NOW = "2026-05-01 00:00:00"
@@ -75,3 +80,67 @@ def test_backfill_replaces_only_its_dates(spark, data_root, scratch):
     after = spark.read.parquet(path).select(*full.columns)
     assert after.where(F.col("clicks") < 0).count() == 0
     assert after.exceptAll(full).count() == 0 and full.exceptAll(after).count() == 0
+
+
+def _event(tracking, key, stored, **columns):
+    """One made-up click with the time of ``key``, stored on another day."""
+    row = tracking.where("custom_track = 'click' and bid > 0 and job_id is not null").limit(1)
+    values = {"create_time": F.lit(key), "event_date": F.lit(stored).cast("date"), **columns}
+    return row.withColumns(values)
+
+
+def test_events_stored_days_from_their_time_are_loaded(spark, setup, scratch):
+    t, ledger, facts_path = setup
+    key = "2b1f1000-2499-11f1-8000-000000000001"  # 2026-03-20, after the ledger's mark
+    day = spark.range(1).select(F.to_date(F.timestamp_micros(uuid_unix_micros(F.lit(key))))).first()[0]
+    tracking = t.tracking.unionByName(_event(t.tracking, key, day - dt.timedelta(days=5)))
+    before = loads.incremental_load(spark, t.tracking, t.job, ledger, facts_path, now=NOW, start=0)[1]
+    after = loads.incremental_load(spark, tracking, t.job, ledger, f"{scratch}/more", now=NOW, start=0)[1]
+    assert _totals(after)[0] == _totals(before)[0] + 1
+    marks = stored_day_marks(tracking)
+    mark = to_micros("2026-03-20 00:00:00")
+    pruned = scan_since_timeuuid(tracking, mark, day_marks=marks)
+    assert pruned.count() == scan_since_timeuuid(tracking, mark).count()
+    path = f"{scratch}/days"
+    build_hourly_facts(t.tracking, t.job, now=NOW).write.partitionBy("dates").parquet(path)
+    old = spark.read.parquet(path).where(F.col("dates") == day).agg(F.sum("clicks")).first()[0]
+    new = loads.backfill_date_range(spark, tracking, t.job, path, day, day, now=NOW).agg(F.sum("clicks")).first()[0]
+    assert new == (old or 0) + 1
+
+
+@pytest.mark.parametrize("restart", ["catch-up", "incremental"])
+def test_crashed_catch_up_is_replaced(spark, setup, monkeypatch, restart):
+    t, ledger, facts_path = setup
+    record, calls = ldg.record_run, []
+
+    def crash(*args, **kwargs):
+        calls.append(args)
+        if len(calls) >= 2:  # the second run has written its facts; the process dies
+            raise KeyboardInterrupt
+        return record(*args, **kwargs)
+
+    monkeypatch.setattr(ldg, "record_run", crash)
+    with pytest.raises(KeyboardInterrupt):
+        loads.catch_up_backlog(spark, t.tracking, t.job, ledger, facts_path, "10 days", now=NOW)
+    monkeypatch.setattr(ldg, "record_run", record)
+    if restart == "catch-up":
+        loads.catch_up_backlog(spark, t.tracking, t.job, ledger, facts_path, "7 days", now=NOW)
+    else:
+        loads.incremental_load(spark, t.tracking, t.job, ledger, facts_path, now=NOW)
+    mark = ldg.watermark(t.events_metadata).first()[0]
+    clean = build_hourly_facts(t.tracking.where(key_or_text_micros() > F.unix_micros(F.lit(mark))), t.job, now=NOW)
+    assert _totals(spark.read.parquet(facts_path))[:3] == _totals(clean)[:3]
+
+
+def test_any_error_leaves_a_failed_row(spark, setup, monkeypatch):
+    t, ledger, facts_path = setup
+    mark = ldg.watermark_micros(spark, ledger)
+
+    def fail(*args, **kwargs):
+        raise OSError("no space")
+
+    monkeypatch.setattr(loads.sinks, "write_facts", fail)
+    with pytest.raises(OSError):
+        loads.incremental_load(spark, t.tracking, t.job, ledger, facts_path, now=NOW)
+    last = ldg.read_ledger(spark, ledger).orderBy(F.desc("id")).select("status", F.unix_micros("max_event_time")).first()
+    assert tuple(last) == ("FAILED", mark)
