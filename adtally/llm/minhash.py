@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.bitmaps import bitmap_of, marked
 from adtally.llm.components import connected_components
 from adtally.llm.shingles import mix, set_keys, shingle_sets, text_slices
 from adtally.llm.staging import Staging
@@ -89,29 +90,14 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
     )
 
 
-def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
-    """Which positions the column `h` takes modulo `bits`; its size is fixed."""
-    place = F.pmod("h", F.lit(bits)) + 1
-    rows = (
-        hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("map"))
-        .collect()
-    )
-    out = np.zeros(-(-bits // 32768) * 4096, np.uint8)
-    for row in rows:
-        out[(row["bucket"] - 1) * 4096 : row["bucket"] * 4096] = np.frombuffer(row["map"], np.uint8)
-    return out
-
-
-def _sets(docs: DataFrame, width: int, wanted: np.ndarray, bits: int) -> DataFrame:
+def _sets(docs: DataFrame, width: int, wanted: np.ndarray) -> DataFrame:
     """`node, shingles` of the rows whose id is in the bitmap `wanted`."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column("h").to_numpy() % bits
-            marked = (shared.value[place >> 3] >> (place & 7)) & 1
-            for _, data, offsets in text_slices(batch.filter(pa.array(marked == 1)), "text"):
+            wanted_rows = marked(shared.value, batch.column("h").to_numpy())
+            for _, data, offsets in text_slices(batch.filter(pa.array(wanted_rows)), "text"):
                 sets, at = shingle_sets(data, offsets, width)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -136,6 +122,74 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> D
     )
 
 
+def _block_links(similarity: tuple[int, int]):
+    """Links between different components among the nodes of one block."""
+    over, under = similarity
+
+    def run(block: pa.Table) -> pa.Table:
+        component = block["component"].to_numpy()
+        node = block["node"].to_numpy()
+        shingles = block["shingles"].combine_chunks()
+        sizes = np.diff(shingles.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(node)), sizes)
+        _, column, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        rank = np.cumsum(times > 1) - 1  # columns of shingles that two nodes share
+        common = np.zeros((len(node), len(node)), np.float32)
+        useful = times[column] > 1
+        owner, column = owner[useful], rank[column[useful]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            lo, hi = np.searchsorted(column, [first, first + 4096])
+            part = np.zeros((len(node), 4096), np.float32)
+            part[owner[lo:hi], column[lo:hi] - first] = 1
+            common += part @ part.T
+        near = common * (over + under) >= (sizes[:, None] + sizes[None, :]) * float(over)
+        near &= component[:, None] != component[None, :]
+        a, b = np.nonzero(near)
+        # One link for each node and component is enough to connect them.
+        _, first_of = np.unique(np.stack([a, component[b]]), axis=1, return_index=True)
+        return pa.table({"a": node[a[first_of]], "b": node[b[first_of]]})
+
+    return run
+
+
+def _linked_across(
+    pairs: DataFrame, components: DataFrame, sets: DataFrame, similarity: tuple[int, int], block: int = 512
+) -> DataFrame:
+    """Links between nodes `a` of the same pivot `b` that lie in different components.
+
+    The nodes outside the pivot's own component are compared with each other and
+    with those inside it.  Both are cut into slabs of about `block` nodes, and
+    each pair of slabs is one group.
+    """
+    named = components.select(F.col("node").alias("a"), "component")
+    pivots = components.select(F.col("node").alias("b"), F.col("component").alias("home"))
+    members = (
+        pairs.join(named, "a", "left")
+        .join(pivots, "b", "left")
+        .select("b", F.col("a").alias("node"), F.coalesce("component", "a").alias("component"), F.coalesce("home", "b").alias("home"))
+        .withColumn("away", F.col("component") != F.col("home"))
+    )
+    slabs = lambda flag: F.ceil(F.count_if(flag) / block).cast("int")
+    counts = (
+        members.groupBy("b")
+        .agg(slabs(F.col("away")).alias("outer"), slabs(~F.col("away")).alias("inner"), F.count("*").alias("n"))
+        .where("outer > 0 and n > 1")
+    )
+    slab = F.when(F.col("away"), F.pmod(F.hash("node"), "outer")).otherwise(F.col("outer") + F.pmod(F.hash("node"), "inner"))
+    against = F.sequence(F.lit(0), F.when(F.col("away"), F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
+    return (
+        members.join(counts, "b")
+        .withColumn("slab", slab)
+        .select("b", "node", "component", "slab", F.explode(against).alias("other"))
+        .join(sets, "node")
+        .groupBy("b", F.least("slab", "other").alias("i"), F.greatest("slab", "other").alias("j"))
+        .applyInArrow(_block_links(similarity), "a long, b long")
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -161,12 +215,13 @@ def near_duplicates(
     Columns beside the two named are ignored.
 
     How hot groups are handled: documents with equal sets are one node from the
-    start.  In every band bucket, members are first compared with the bucket's
-    smallest node only, so a group of n near copies costs about n comparisons.
-    Buckets whose members then lie in one component are done.  The others go
-    through rounds with eight times as many comparison partners each, until
-    every pair across components has been compared.  A pair at the threshold
-    of 0.8 misses all of 40 bands of 6 with a probability of 5 in a million.
+    start.  The members of a band bucket are first compared with the bucket's
+    smallest node, its pivot, so a group of n near copies costs about n
+    comparisons.  Nodes that share a pivot but not yet a component are then
+    compared in blocks of bounded size, each in a task of its own, which return
+    links only.  So every pair that shares a bucket is either compared or known
+    to be connected.  A pair at the threshold of 0.8 misses all of 40 bands of
+    6 with a probability of 5 in a million.
     """
     staging = Staging(docs.sparkSession, "minhash")
     over, under = similarity
@@ -174,62 +229,27 @@ def near_duplicates(
     signatures = staging(_signatures(docs, width, bands, rows))
 
     nodes = signatures.where("n_shingles > 0").dropDuplicates(["node"])
-    members, members_path = staging.write(nodes.select("node", "n_shingles", F.explode("keys").alias("bucket")))
+    members, members_path = staging.write(nodes.select("node", F.explode("keys").alias("bucket")))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
-    open_buckets, open_path = staging.write(members.join(sizes, "bucket"))
+    candidates = staging(members.join(sizes, "bucket").select("node", "pivot").distinct())
     staging.drop(members_path)
 
     # Only documents that share a bucket are read again for their full sets; a
     # bitmap of fixed size leaves out most others, and the joins the rest.
-    paired = signatures.join(open_buckets.select("node").distinct(), "node", "left_semi")
-    wanted = _bitmap(paired.select(F.xxhash64("id").alias("h")), bitmap_bits)
+    paired = signatures.join(candidates.select("node").distinct(), "node", "left_semi")
+    wanted = bitmap_of(paired, F.xxhash64("id"), bitmap_bits)
     sets = staging(
-        _sets(docs, width, wanted, bitmap_bits)
-        .join(open_buckets.select("node").distinct(), "node", "left_semi")
+        _sets(docs, width, wanted)
+        .join(candidates.select("node").distinct(), "node", "left_semi")
         .dropDuplicates(["node"])
     )
 
-    pairs = open_buckets.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    compared = pairs = staging(pairs)
+    pairs = candidates.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     components = connected_components(_linked(pairs, sets, similarity), staging)
-    partners = 1
-    while True:
-        labelled = (
-            open_buckets.drop("component")
-            .join(components, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        mixed = (
-            labelled.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low != high")
-            .select("bucket")
-        )
-        following, new_path = staging.write(
-            labelled.where(F.col("n") > max(2, partners)).join(mixed, "bucket", "left_semi")
-        )
-        staging.drop(open_path)
-        open_buckets, open_path = following, new_path
-        if open_buckets.isEmpty():
-            break
-        partners *= 8
-        chosen = open_buckets.where(F.pmod(F.xxhash64("node", "bucket"), "n") < partners).select(
-            "bucket",
-            F.col("node").alias("other"),
-            F.col("component").alias("other_component"),
-            F.col("n_shingles").alias("other_shingles"),
-        )
-        pairs = staging(
-            open_buckets.join(chosen, "bucket")
-            .where("component != other_component")
-            .where(F.least("n_shingles", "other_shingles") * under >= F.greatest("n_shingles", "other_shingles") * over)
-            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
-            .distinct()
-            .join(compared, ["a", "b"], "left_anti")
-        )
-        compared = compared.unionByName(pairs)
-        links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(links.unionByName(_linked(pairs, sets, similarity)), staging)
+    links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    more = staging(_linked_across(pairs, components, sets, similarity))
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more), staging)
 
     worded = (
         signatures.where("n_shingles > 0")
