@@ -198,16 +198,16 @@ def score_texts(
     for _ in range(turns if tokens else 0):
         model = _refine(model, words)
     top = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(frequent).collect()}
-    shared = spark.sparkContext.broadcast((model.pieces, model.scores, top))
+    common = {
+        w: (math.log10(n + 1), math.log10((n - discount) / (tokens + 1) + spread * math.exp(model.log_probability(w))))
+        for w, n in top.items()
+    }
+    shared = spark.sparkContext.broadcast((model.pieces, model.scores, common))
     end_score = math.log10((max(ends - discount, 0) + 1) / (tokens + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *parts, top = shared.value
+        *parts, common = shared.value
         own = PieceModel(*parts)
-        common = {
-            w: (math.log10(n + 1), math.log10((n - discount) / (tokens + 1) + spread * math.exp(own.log_probability(w))))
-            for w, n in top.items()
-        }
         seen: dict[bytes, float] = {}
         end = math.log10(ends + 1)
         for batch in batches:
