@@ -132,9 +132,8 @@ def group_budget_utilization(facts: DataFrame, groups: DataFrame) -> DataFrame:
         "campaign_id",
         F.col("spend").cast("double"),
         budget.cast("double").alias("budget"),
-        F.when(budget.isNotNull() & (budget != 0), F.round(F.col("spend").cast("double") / budget * 100, 2)).alias(
-            "utilization_pct"
-        ),
+        F.when(budget.isNotNull() & (budget != 0), F.round(F.col("spend").cast(MONEY) * 100 / budget.cast(MONEY), 2).cast("double"))
+        .alias("utilization_pct"),
         F.when(budget.isNotNull(), F.col("spend") > budget.cast(MONEY)).alias("over_budget"),
     )
 
@@ -403,14 +402,17 @@ FROM (SELECT publisher_id, coalesce(sum(clicks), 0)::BIGINT AS clicks,
 LEFT JOIN master_publisher p ON p.id = f.publisher_id
 """
 
+# Money in ten-thousandths as integers, so that half a hundredth rounds up exactly.
 GROUP_BUDGET_UTILIZATION_SQL = """
-SELECT g.id AS group_id, g.company_id, g.campaign_id, coalesce(s.spend, 0)::DOUBLE AS spend,
-       g.budget_group::DOUBLE AS budget,
-       CASE WHEN g.budget_group <> 0 THEN round(coalesce(s.spend, 0) / g.budget_group * 100, 2) END AS utilization_pct,
-       CASE WHEN g.budget_group IS NOT NULL THEN coalesce(s.spend, 0) > g.budget_group END AS over_budget
-FROM ad_group g
-LEFT JOIN (SELECT group_id, sum(spend_hour) AS spend FROM fact_history
-           WHERE group_id IS NOT NULL AND group_id <> 0 GROUP BY group_id) s ON s.group_id = g.id
+SELECT group_id, company_id, campaign_id, spend / 10000.0::DOUBLE AS spend, budget_group::DOUBLE AS budget,
+       CASE WHEN budget <> 0 THEN (sign(spend) * ((20000 * abs(spend) + budget) // (2 * budget)))::DOUBLE / 100
+       END AS utilization_pct,
+       spend > budget AS over_budget
+FROM (SELECT g.id AS group_id, g.company_id, g.campaign_id, g.budget_group, coalesce(s.spend, 0)::HUGEINT AS spend,
+             (g.budget_group::DECIMAL(18,4) * 10000)::HUGEINT AS budget
+      FROM ad_group g
+      LEFT JOIN (SELECT group_id, sum(spend_hour::DECIMAL(18,4)) * 10000 AS spend FROM fact_history
+                 WHERE group_id IS NOT NULL AND group_id <> 0 GROUP BY group_id) s ON s.group_id = g.id)
 """
 
 CAMPAIGN_SPEND_PACING_SQL = """
