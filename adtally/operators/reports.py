@@ -308,16 +308,18 @@ def unique_visitors_per_campaign(tracking: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_visitors_per_campaign(tracking: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clicking visitors per campaign.
+def approx_unique_visitors_per_campaign(tracking: DataFrame, lg_registers: int = 13) -> DataFrame:
+    """HyperLogLog estimate of distinct clicking visitors per campaign.
 
-    Sketches merge in any order, so the estimate does not depend on
-    partitioning; ``rsd`` is the relative standard error.
+    A campaign's sketch is one binary value of 2 ** `lg_registers` bytes, with a
+    relative standard error of about 1 %.  Sketches merge in any order, so the
+    error bound holds however the log is partitioned.
     """
     clicks = clean_events(tracking, ["click"], ["campaign_id", "id"])
+    visitor = F.when(F.col("id").isNotNull(), F.xxhash64("id"))  # a sketch would skip an empty text
     return clicks.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("visitors_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(visitor, lg_registers)).cast("double").alias("visitors_estimate"),
     )
 
 

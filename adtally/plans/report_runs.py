@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.operators import pacing
 from adtally.operators import reports as rp
 from adtally.plans.defaults import REPORT_DAY
 from adtally.session import use_utc
@@ -130,6 +131,17 @@ def approx_bid_quantiles_per_publisher(spark: SparkSession, tables_dir: str) ->
     return rp.approx_bid_quantiles_per_publisher(_tables(spark, tables_dir).tracking)
 
 
+def campaign_budget_burn_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns that spent more than their daily budget on the latest day."""
+    t = _tables(spark, tables_dir)
+    return pacing.campaign_budget_burn_alert(t.tracking, t.ad_group, t.group_daily_budget)
+
+
+def application_latency_by_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from the last click to the application per publisher."""
+    return pacing.application_latency_by_publisher(_tables(spark, tables_dir).tracking)
+
+
 def forecast_campaign_spend(
     spark: SparkSession, tables_dir: str, horizon: int = 7, window_days: int = 28
 ) -> DataFrame:

@@ -6,7 +6,7 @@ repeated keys).
 
 import pytest
 
-from adtally.operators import applications, audits, events, facts, reports
+from adtally.operators import applications, audits, events, facts, pacing, reports
 from adtally.plans import audit_runs, fact_runs, io_runs, report_runs
 from adtally.sources import dimensions, tracking
 
@@ -43,6 +43,10 @@ CASES = {
     "unique_visitors_per_campaign": (
         report_runs.unique_visitors_per_campaign, reports.UNIQUE_VISITORS_PER_CAMPAIGN_SQL,
     ),
+    "campaign_budget_burn_alert": (report_runs.campaign_budget_burn_alert, pacing.CAMPAIGN_BUDGET_BURN_ALERT_SQL),
+    "application_latency_by_publisher": (
+        report_runs.application_latency_by_publisher, pacing.APPLICATION_LATENCY_BY_PUBLISHER_SQL,
+    ),
     "clock_skew_audit": (audit_runs.clock_skew_audit, audits.CLOCK_SKEW_AUDIT_SQL),
     "audit_fact_history": (audit_runs.audit_fact_history, audits.AUDIT_FACT_HISTORY_SQL),
     "tracking_quality_report": (audit_runs.tracking_quality_report, audits.TRACKING_QUALITY_REPORT_SQL),
