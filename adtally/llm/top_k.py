@@ -44,25 +44,28 @@ def _search(k: int, levels: tuple[int, ...]):
         if len(candidates) and len(queries):
             ours = values[candidates]
             bounds = [segment_statistics(ours, n) for n in levels]
-            for first in range(0, len(queries), 256):
-                part = queries[first : first + 256]
-                sums = [segment_statistics(values[part], n) for n in levels]
-                coarse = sums[0] @ bounds[0].T
-                for row, query in enumerate(part):
-                    other = ids[candidates] != ids[query]
+            for first in range(0, len(queries), 128):
+                part = queries[first : first + 128]
+                own = values[part]
+                other = ids[part][:, None] != ids[candidates]
+                bound = segment_statistics(own, levels[0]) @ bounds[0].T
+                slack = 1e-9 * (1 + np.abs(bound).max(axis=1))
+                least = np.full(len(part), -np.inf)
+                if other.sum(axis=1).min() > k:
                     # The k most promising ones set the score to beat.
-                    likely = np.where(other, coarse[row], -np.inf)
-                    start = np.argpartition(-likely, min(k, len(likely) - 1))[:k]
-                    start = start[other[start]]
-                    enough = other.sum() > k
-                    least = (ours[start] @ values[query]).min() if enough else -np.inf
-                    slack = 1e-9 * (1 + abs(coarse[row]).max())
-                    alive = np.flatnonzero(other & (coarse[row] >= least - slack))
-                    for fine, own in zip(bounds[1:], sums[1:]):
-                        alive = alive[fine[alive] @ own[row] >= least - slack]
-                    exact = ours[alive] @ values[query]
-                    best = np.lexsort((alive, -exact))[:k]
-                    out.append((np.full(len(best), ids[query]), ids[candidates[alive[best]]], exact[best].astype(np.int64)))
+                    start = np.argpartition(np.where(other, -bound, np.inf), k, axis=1)[:, :k]
+                    least = np.einsum("qkd,qd->qk", ours[start], own).min(axis=1)
+                alive = other & (bound >= (least - slack)[:, None])
+                for number, fine in zip(levels[1:], bounds[1:]):
+                    left = np.flatnonzero(alive.any(axis=0))
+                    alive[:, left] &= segment_statistics(own, number) @ fine[left].T >= (least - slack)[:, None]
+                left = np.flatnonzero(alive.any(axis=0))
+                exact = np.where(alive[:, left], own @ ours[left].T, -np.inf)
+                good = (exact >= least[:, None]) & (exact > -np.inf)
+                for query, scores, chosen in zip(ids[part], exact, good):
+                    at = np.flatnonzero(chosen)
+                    at = at[np.argsort(-scores[at], kind="stable")[:k]]  # equal scores stay in id order
+                    out.append((np.full(len(at), query), ids[candidates[left[at]]], scores[at].astype(np.int64)))
         merged = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "id", "score"), merged)))
 
