@@ -6,8 +6,7 @@ the time bounds together); the fact write, which counts its rows through an
 ``Observation``; and the ledger append.  The ledger row is written last, so
 a crash between the writes leaves facts that the retry replaces: the retry
 starts from the same mark, gets the same ``run_id`` and overwrites only that
-partition.  Readers that want committed facts only semi-join the fact table
-on the ledger's SUCCESS ``run_id`` values.
+partition.  ``read_committed_facts`` leaves out what such a crash left behind.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import bid_set_from_totals
-from adtally.functions.timestamps import micros_literal, to_micros
+from adtally.functions.timestamps import micros_literal, micros_to_text, parse_client_ts, to_micros
 from adtally.functions.timeuuid import uuid_unix_micros
 from adtally.operators.events import (
     QualityGateError,
@@ -35,7 +34,7 @@ from adtally.plans import ledger as ldg
 from adtally.plans.defaults import PIPELINE
 from adtally.schemas import ALLOWED_EVENT_TYPES, BASE_EVENT_COLUMNS, FACT_KEY, JOB_DIMENSION_COLUMNS
 from adtally.sources import sinks
-from adtally.sources.tracking import key_or_text_micros, scan_since_timeuuid
+from adtally.sources.tracking import key_or_text_micros, scan_since_timestamp, scan_since_timeuuid
 from adtally.session import delete_dir, work_dir
 from adtally.tables import path_exists
 
@@ -66,9 +65,20 @@ class RunOutcome:
     max_us: int | None = None
 
 
-def _batch(tracking: DataFrame, start_us: int, until_us: int | None, day_marks: DataFrame | None = None) -> DataFrame:
+def _batch(
+    tracking: DataFrame,
+    start_us: int,
+    until_us: int | None,
+    day_marks: DataFrame | None = None,
+    by_client_time: bool = False,
+) -> DataFrame:
     """Projected, decoded rows after the mark, ready to persist."""
-    rows = scan_since_timeuuid(tracking, start_us, until_us, keep_time=None, day_marks=day_marks)
+    if by_client_time:
+        rows = scan_since_timestamp(tracking, start_us)
+        if until_us is not None:
+            rows = rows.where(F.col("ts") <= F.lit(micros_to_text(until_us)))
+    else:
+        rows = scan_since_timeuuid(tracking, start_us, until_us, keep_time=None, day_marks=day_marks)
     rows = rows.select("event_date", *BASE_EVENT_COLUMNS)
     return rows.withColumn("event_us", uuid_unix_micros("create_time")).withColumn(
         "event_time", F.timestamp_micros(F.col("event_us") - F.pmod("event_us", F.lit(1000)))
@@ -87,6 +97,7 @@ def run_batch(
     sources: str = "Cassandra",
     now=None,
     day_marks: DataFrame | None = None,
+    by_client_time: bool = False,
 ) -> tuple[RunOutcome, DataFrame | None]:
     """Read, gate, build and write one run's facts; no ledger row.
 
@@ -95,7 +106,7 @@ def run_batch(
     stage = "incremental_load"
     check_columns(job, JOB_DIMENSION_COLUMNS, stage)
     run_id = make_run_id(pipeline, start_us)
-    batch = _batch(tracking, start_us, until_us, day_marks).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = _batch(tracking, start_us, until_us, day_marks, by_client_time).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = F.col("event_us").isNotNull()
         kept = valid & type_allowed(ALLOWED_EVENT_TYPES)
@@ -119,10 +130,16 @@ def run_batch(
         warn_on_dropped({"total_rows": valid_rows, "dropped_rows": valid_rows - s["kept"]}, stage)
         if s["kept"] == 0:
             return outcome, None
-        facts = facts_from_events(kept_events(batch), job, sources, now, with_priced_clicks=True)
+        events = kept_events(batch)
+        lo, hi = s["lo"], s["hi"]
+        if by_client_time:
+            client = F.unix_micros(parse_client_ts("ts"))
+            start = F.lit(start_us)
+            lo, hi = events.agg(F.coalesce(F.min(client), start), F.coalesce(F.max(client), start)).first()
+        facts = facts_from_events(events, job, sources, now, with_priced_clicks=True)
         outcome.rows = sinks.write_facts(facts, facts_path, run_id)
         outcome.status = "SUCCESS"
-        outcome.min_us, outcome.max_us = s["lo"], s["hi"]
+        outcome.min_us, outcome.max_us = lo, hi
         return outcome, None
     finally:
         batch.unpersist()
@@ -133,6 +150,16 @@ def read_run_facts(spark: SparkSession, facts_path: str, run_ids: list[str]) ->
     return spark.read.parquet(facts_path).where(F.col("run_id").isin(run_ids))
 
 
+def read_committed_facts(spark: SparkSession, facts_path: str, ledger, pipeline: str = PIPELINE) -> DataFrame:
+    """The fact table without runs that the ledger does not record as successful."""
+    facts = spark.read.parquet(facts_path)
+    runs = ldg.read_ledger(spark, ledger)
+    if runs is None or "run_id" not in runs.columns:
+        return facts.limit(0)
+    done = runs.where((F.col("pipeline_name") == pipeline) & (F.col("status") == "SUCCESS"))
+    return facts.join(done.select("run_id"), "run_id", "left_semi").select(*facts.columns)
+
+
 def incremental_load(
     spark: SparkSession,
     tracking: DataFrame,
@@ -146,12 +173,15 @@ def incremental_load(
     until=None,
     start=None,
     day_marks: DataFrame | None = None,
+    by_client_time: bool = False,
 ) -> tuple[RunOutcome, DataFrame]:
     """One hourly run: mark, read, gate, build, write facts, then the ledger.
 
     ``until`` caps the run's event time (catch-up and trailing real time);
     ``start`` overrides the ledger mark; ``day_marks`` spares the scan stored
-    days without new events.  Returns the outcome and the run's facts as
+    days without new events.  With ``by_client_time`` the run reads events whose
+    client text is after the mark, whatever their key's time, and moves the mark
+    on that clock; one pipeline keeps to one clock.  Returns the outcome and the run's facts as
     stored (no rows when nothing was written).  Any error appends a FAILED
     ledger row carrying the start mark, and is raised.
     """
@@ -159,7 +189,8 @@ def incremental_load(
     until_us = None if until is None else to_micros(until)
     try:
         outcome, err = run_batch(
-            spark, tracking, job, facts_path, start_us, until_us, pipeline, ratio, sources, now, day_marks
+            spark, tracking, job, facts_path, start_us, until_us, pipeline, ratio, sources, now, day_marks,
+            by_client_time,
         )
         if err is not None:
             raise err
@@ -173,7 +204,8 @@ def incremental_load(
         )
     if outcome.status == "SUCCESS" and path_exists(spark, facts_path):
         return outcome, read_run_facts(spark, facts_path, [outcome.run_id])
-    empty = facts_from_events(kept_events(_batch(tracking, start_us, until_us, day_marks)), job, sources, now, with_priced_clicks=True)
+    none = kept_events(_batch(tracking, start_us, until_us, day_marks, by_client_time))
+    empty = facts_from_events(none, job, sources, now, with_priced_clicks=True)
     return outcome, empty.withColumn("run_id", F.lit(outcome.run_id)).limit(0)
 
 

@@ -187,29 +187,19 @@ def start_foreach_batch(
 
 
 def start_event_type_counts(
-    stream: DataFrame, updates: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep per-day, per-type row counts current.
 
-    Each micro-batch writes the counts it changed (update mode) as its own
-    partition of the ``updates`` folder; ``event_type_counts_table`` reads the
-    latest count of every key.  The state holds one row per day and type.
+    ``table`` holds one row per day and type.  It is as small as the stream's
+    state, so each micro-batch writes it anew, and a replayed one repairs it.
     """
     counts = stream.groupBy("event_date", "custom_track").agg(F.count(F.lit(1)).alias("events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _replace_batch(batch, updates, batch_id)
+        batch.write.mode("overwrite").parquet(table)
 
-    return start_foreach_batch(counts, handle, checkpoint, "update", trigger)
-
-
-def event_type_counts_table(spark: SparkSession, updates: str) -> DataFrame:
-    """Current counts: per (event_date, custom_track), the latest batch's value."""
-    log = spark.read.parquet(updates)
-    latest = log.groupBy("event_date", "custom_track").agg(
-        F.max_by("events", BATCH_COLUMN).alias("events")
-    )
-    return latest.select("event_date", "custom_track", "events")
+    return start_foreach_batch(counts, handle, checkpoint, "complete", trigger)
 
 
 def start_quarantine(

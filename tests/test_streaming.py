@@ -103,9 +103,9 @@ def test_quarantine_stream_lands_each_row_once(spark, scratch):
 
 
 def test_event_type_counts_stream(spark, scratch):
-    updates, cp = f"{scratch}/updates", f"{scratch}/cp"
-    every = _run_with_restart(spark, scratch, lambda s, trig: sj.start_event_type_counts(s, updates, cp, trig))
-    got = sj.event_type_counts_table(spark, updates)
+    table, cp = f"{scratch}/counts", f"{scratch}/cp"
+    every = _run_with_restart(spark, scratch, lambda s, trig: sj.start_event_type_counts(s, table, cp, trig))
+    got = spark.read.parquet(table)
     want = every.groupBy("event_date", "custom_track").agg(F.count(F.lit(1)).alias("events"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
