@@ -33,70 +33,78 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class PieceModel:
-    """Pieces and their natural log probabilities."""
+    """Pieces and their natural log probabilities.
+
+    What it finds for the beginning of a word is kept for the next word, so
+    words in sorted order cost only their new letters.
+    """
 
     pieces: list[bytes]
     scores: np.ndarray
 
     def __post_init__(self) -> None:
-        # Every beginning of a piece is a key, so a search ends where none goes on.
-        self._number: dict[bytes, int] = {}
-        for number, piece in enumerate(self.pieces):
-            self._number[piece] = number
+        # Every ending of a piece is a key, so a search to the left ends where none goes on.
+        self._number: dict[bytes, int] = {piece: number for number, piece in enumerate(self.pieces)}
         for piece in self.pieces:
-            for length in range(1, len(piece)):
-                self._number.setdefault(piece[:length], -1)
+            for start in range(1, len(piece)):
+                self._number.setdefault(piece[start:], -1)
         self._score = self.scores.tolist()
-
-    def _edges(self, word: bytes) -> list[tuple[int, int, int]]:
-        """`start, end, piece` of every piece in a word, by start."""
-        find, size, out = self._number.get, len(word), []
-        for start in range(size):
-            for end in range(start + 1, size + 1):
+        self._word = b""
+        self._reach = [0.0]
+        self._last: list[list[tuple[int, int, float]]] = [[]]
+
+    def _forward(self, word: bytes) -> None:
+        """Set the log probability of every beginning of a word, and of its last pieces.
+
+        `_last[end]` holds `start, piece, share` for each piece that may come last
+        in the first `end` bytes; the shares add up to 1.
+        """
+        same = 0
+        for old, new in zip(self._word, word):
+            if old != new:
+                break
+            same += 1
+        self._word, reach, last = word, self._reach, self._last
+        del reach[same + 1 :], last[same + 1 :]
+        find, score, exp = self._number.get, self._score, math.exp
+        for end in range(same + 1, len(word) + 1):
+            ways, best = [], -math.inf
+            for start in range(end - 1, -1, -1):
                 number = find(word[start:end])
                 if number is None:
                     break
                 if number >= 0:
-                    out.append((start, end, number))
-        return out
-
-    def _forward(self, edges: list[tuple[int, int, int]], size: int) -> list[float]:
-        reach = [-math.inf] * (size + 1)
-        reach[0] = 0.0
-        score, log1p, exp = self._score, math.log1p, math.exp
-        for start, end, number in edges:
-            new, old = reach[start] + score[number], reach[end]
-            if old == -math.inf:
-                reach[end] = new
-            elif new > old:
-                reach[end] = new + log1p(exp(old - new))
+                    value = reach[start] + score[number]
+                    ways.append((start, number, value))
+                    if value > best:
+                        best = value
+            if best == -math.inf:
+                ways = []
+            elif len(ways) == 1:
+                ways = [(ways[0][0], ways[0][1], 1.0)]
             else:
-                reach[end] = old + log1p(exp(new - old))
-        return reach
+                parts = [exp(value - best) for _, _, value in ways]
+                total = sum(parts)
+                best += math.log(total)
+                ways = [(start, number, part / total) for (start, number, _), part in zip(ways, parts)]
+            reach.append(best)
+            last.append(ways)
 
     def log_probability(self, word: bytes) -> float:
         """Natural log of the probability of a word with the space before it."""
-        word = b" " + word
-        return self._forward(self._edges(word), len(word))[-1]
+        self._forward(b" " + word)
+        return self._reach[-1]
 
-    def add_expected(self, word: bytes, into: np.ndarray) -> None:
+    def add_expected(self, word: bytes, into: list[float]) -> None:
         """Add how often each piece is expected in a word."""
-        word = b" " + word
-        edges = self._edges(word)
-        reach = self._forward(edges, len(word))
-        rest = [-math.inf] * (len(word) + 1)
-        rest[-1] = 0.0
-        score, log1p, exp, total = self._score, math.log1p, math.exp, reach[-1]
-        for start, end, number in reversed(edges):
-            onward = rest[end] + score[number]
-            into[number] += exp(reach[start] + onward - total)
-            old = rest[start]
-            if old == -math.inf:
-                rest[start] = onward
-            elif onward > old:
-                rest[start] = onward + log1p(exp(old - onward))
-            else:
-                rest[start] = old + log1p(exp(onward - old))
+        self._forward(b" " + word)
+        chance = [0.0] * len(self._reach)  # that a piece ends here
+        chance[-1] = 1.0
+        for end in range(len(chance) - 1, 0, -1):
+            here = chance[end]
+            for start, number, share in self._last[end]:
+                into[number] += here * share
+                chance[start] += here * share
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -111,7 +119,7 @@ def read_pieces(path: str) -> list[bytes]:
 
 
 def _count_words(docs: DataFrame, flush: int = 500_000) -> DataFrame:
-    """`word, n` over all texts, and the number of texts under the null word."""
+    """`word, n` of all texts, counted in training texts only, whose number is under the null word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -122,15 +130,25 @@ def _count_words(docs: DataFrame, flush: int = 500_000) -> DataFrame:
             )
 
         for batch in batches:
-            for text in batch.column("text"):
-                counts.update(words_of(text.as_py()))
-                counts[None] += 1
+            for text, training in zip(batch.column("text"), batch.column("training").to_pylist()):
+                words = words_of(text.as_py())
+                if training:
+                    counts.update(words)
+                    counts[None] += 1
+                else:
+                    for word in words:
+                        counts.setdefault(word, 0)
                 if len(counts) > flush:
                     yield rows()
                     counts.clear()
         yield rows()
 
-    return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (
+        docs.select("text", "training")
+        .mapInArrow(run, "word binary, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def _refine(model: PieceModel, words: DataFrame) -> PieceModel:
@@ -139,10 +157,11 @@ def _refine(model: PieceModel, words: DataFrame) -> PieceModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = PieceModel(*shared.value)
-        expected = np.zeros(len(own.pieces))
+        sums = [0.0] * len(own.pieces)
         for batch in batches:
             for word in batch.column("word").to_pylist():
-                own.add_expected(word, expected)
+                own.add_expected(word, sums)
+        expected = np.array(sums)
         used = np.flatnonzero(expected)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(expected[used])], names=["piece", "n"])
 
@@ -153,6 +172,19 @@ def _refine(model: PieceModel, words: DataFrame) -> PieceModel:
     return PieceModel(model.pieces, np.log(counts / counts.sum()))
 
 
+def _chances(model: PieceModel, words: DataFrame) -> DataFrame:
+    """`word, n, chance`: every word with the log10 of its lattice probability."""
+    shared = words.sparkSession.sparkContext.broadcast((model.pieces, model.scores))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = PieceModel(*shared.value)
+        for batch in batches:
+            chances = [own.log_probability(word) / _LN10 for word in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances, pa.float64())], names=["word", "n", "chance"])
+
+    return words.select("word", "n").mapInArrow(run, "word binary, n long, chance double")
+
+
 def score_texts(
     docs: DataFrame,
     training: Column,
@@ -160,7 +192,7 @@ def score_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     turns: int = 2,
-    frequent: int = 200_000,
+    frequent: int = 1_000_000,
 ) -> DataFrame:
     """Log10 probability of every whole text, from a model of the training rows.
 
@@ -172,20 +204,20 @@ def score_texts(
     subword model's).  A null or empty text is its end alone.  Without training
     rows nothing is known, and pieces keep the scores of their ranks.
 
-    Word counts are shuffled, never collected, except for the `frequent` most
-    frequent words, which go to every task; so only rare words, which no document
-    has many of, are joined with their counts.
+    Every distinct word is scored once.  Words that make up at least one in
+    `frequent` training tokens go to every task: there are at most `frequent` of
+    them, however large the corpus.  Only the others are joined with their scores.
     """
     spark = docs.sparkSession
     staging = Staging(spark, "lattice")
     docs = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training")
     )
-    counts = staging(_count_words(docs.where("training")))
+    counts = staging(_count_words(docs).sortWithinPartitions("word"))
     words = counts.where("word is not null")
     ends = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
     tokens, distinct, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     floor = math.log10(tokens + distinct + 1)
     discount = once / (once + 2 * twice) if once else 0.0
@@ -196,22 +228,28 @@ def score_texts(
     scores = -np.log(np.arange(len(pieces)) + 10.0)
     model = PieceModel(pieces, scores - np.log(np.exp(scores).sum()))
     for _ in range(turns if tokens else 0):
-        model = _refine(model, words)
-    top = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(frequent).collect()}
-    common = {
-        w: (math.log10(n + 1), math.log10((n - discount) / (tokens + 1) + spread * math.exp(model.log_probability(w))))
-        for w, n in top.items()
-    }
-    shared = spark.sparkContext.broadcast((model.pieces, model.scores, common))
+        model = _refine(model, words.where("n > 0"))
+    # log10(x + y) from log10 y, which may be too small to be a number itself.
+    seen_share = F.greatest(F.col("n") - discount, F.lit(0.0)) / (tokens + 1)
+    lattice = F.col("chance") + math.log10(spread)
+    scored_words = staging(
+        _chances(model, words).select(
+            "word",
+            "n",
+            F.log10(F.col("n") + 1).alias("base"),
+            F.when(seen_share > 0, F.log10(seen_share + F.pow(F.lit(10.0), lattice))).otherwise(lattice).alias("score"),
+        )
+    )
+    is_common = (F.col("n") > 0) & (F.col("n") * frequent >= tokens)
+    common = {bytes(r["word"]): (r["base"], r["score"]) for r in scored_words.where(is_common).toLocalIterator()}
+    shared = spark.sparkContext.broadcast(common)
     end_score = math.log10((max(ends - discount, 0) + 1) / (tokens + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *parts, common = shared.value
-        own = PieceModel(*parts)
-        seen: dict[bytes, float] = {}
+        common = shared.value
         end = math.log10(ends + 1)
         for batch in batches:
-            known, base, score, total, rare_words, rare_times, rare_chance, at = [], [], [], [], [], [], [], [0]
+            known, base, score, total, rare_words, rare_times, at = [], [], [], [], [], [], [0]
             for text in batch.column("text"):
                 words = Counter(words_of(text.as_py()))
                 n_known, sum_base, sum_score = int(ends > 0), end, end_score
@@ -222,22 +260,15 @@ def score_texts(
                         sum_base += times * found[0]
                         sum_score += times * found[1]
                         continue
-                    chance = seen.get(word)
-                    if chance is None:
-                        chance = seen[word] = own.log_probability(word) / _LN10
                     rare_words.append(word)
                     rare_times.append(times)
-                    rare_chance.append(chance)
                 known.append(n_known)
                 base.append(sum_base)
                 score.append(sum_score)
                 total.append(sum(words.values()) + 1)
                 at.append(len(rare_words))
-            if len(seen) > 300_000:
-                seen.clear()
             rare = pa.StructArray.from_arrays(
-                [pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int32()), pa.array(rare_chance, pa.float64())],
-                names=["word", "times", "chance"],
+                [pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int32())], names=["word", "times"]
             )
             yield pa.RecordBatch.from_arrays(
                 [
@@ -257,23 +288,19 @@ def score_texts(
         .mapInArrow(
             run,
             f"id {kind}, n_tokens long, known long, base double, own double,"
-            " rare array<struct<word: binary, times: int, chance: double>>",
+            " rare array<struct<word: binary, times: int>>",
         )
         .withColumn("row", F.monotonically_increasing_id())
     )
-    # log10(x + y) from log10 y, which may be too small to be a number itself.
-    seen_share = F.greatest(F.col("n") - discount, F.lit(0.0)) / (tokens + 1)
-    lattice = F.col("chance") + math.log10(spread)
-    score = F.when(seen_share > 0, F.log10(seen_share + F.pow(F.lit(10.0), lattice))).otherwise(lattice)
     rare = (
         scored.select("row", F.explode("rare").alias("r"))
         .select("row", "r.*")
-        .join(words, "word", "left")
+        .join(scored_words.where(~is_common), "word")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"),
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("add"),
-            F.sum(F.col("times") * score).alias("rest"),
+            F.sum(F.col("times") * F.col("base")).alias("add"),
+            F.sum(F.col("times") * F.col("score")).alias("rest"),
         )
     )
     return (
