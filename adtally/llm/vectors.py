@@ -2,12 +2,14 @@
 
 Each pass gives every vector a number whose bits are the signs of random
 projections and sorts the vectors by it, so close vectors tend to be neighbours.
-Neighbours within a bounded window are compared exactly.  Passes differ in their
-projections; the pairs that they find are counted once and united.
+Neighbours within a bounded window are compared exactly and united.  Passes differ
+in their projections.  Links never leave a united group, so they are counted over
+all pairs of each group afterwards, block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,31 +53,28 @@ def _sort_keys(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
     return nodes.select("node", "vector").mapInArrow(run, "node long, size int, keys array<long>")
 
 
-def _compare(threshold: float):
-    """For the vectors of one window: links first found here, and a node to unite with."""
+def _unit_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector: the rows that have it, and their vectors scaled to length 1."""
+    vectors = table["vector"].combine_chunks()
+    sizes = np.diff(vectors.offsets.to_numpy())
+    flat, starts = vectors.flatten().to_numpy(), np.cumsum(sizes) - sizes
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        own = flat[starts[rows][:, None] + np.arange(size)]
+        yield rows, own / np.linalg.norm(own, axis=1, keepdims=True)
+
+
+def _unite(threshold: float):
+    """For the linked vectors of one window: a node to unite each with."""
 
     def run(window: pa.Table) -> pa.Table:
-        number = window["pass"][0].as_py()
-        node, copies = window["node"].to_numpy(), window["copies"].to_numpy()
-        vectors = window["vector"].combine_chunks()
-        sizes = np.diff(vectors.offsets.to_numpy())
-        flat, starts = vectors.flatten().to_numpy(), np.cumsum(sizes) - sizes
-        windows = window["windows"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        links = np.zeros(len(node), np.int64)
+        node = window["node"].to_numpy()
         root = np.arange(len(node))
-        for size in np.unique(sizes).tolist():
-            rows = np.flatnonzero(sizes == size)
-            own = flat[starts[rows][:, None] + np.arange(size)]
-            own = own / np.linalg.norm(own, axis=1, keepdims=True)
+        for rows, own in _unit_rows(window):
             for first in range(0, len(rows), 512):
                 near = own[first : first + 512] @ own[first:].T >= threshold
                 a, b = np.nonzero(np.triu(near, 1))
                 a, b = rows[a + first], rows[b + first]
-                # An earlier pass with both in one window has counted the pair.
-                new = ~(windows[a, :number] == windows[b, :number]).any(axis=1)
-                a, b = a[new], b[new]
-                np.add.at(links, a, copies[b])
-                np.add.at(links, b, copies[a])
                 while len(a):
                     low = np.minimum(root[a], root[b])
                     changed = (root[a] != low) | (root[b] != low)
@@ -84,12 +83,109 @@ def _compare(threshold: float):
                     for end in (root[a], root[b], a, b):
                         np.minimum.at(root, end, low)
                     root = root[root]
-        found = np.flatnonzero(links)
-        return pa.table({"node": node[found], "links": links[found], "other": node[root[found]]})
+        found = np.flatnonzero(root != np.arange(len(node)))
+        return pa.table({"node": node[found], "other": node[root[found]]})
+
+    return run
+
+
+def _count(threshold: float):
+    """Links between two blocks, or within one, for each of their vectors."""
+
+    def run(table: pa.Table) -> pa.Table:
+        first, second = table["first"][0].as_py(), table["second"][0].as_py()
+        block, group = table["block"].to_numpy(), table["component"].to_numpy()
+        copies = table["copies"].to_numpy().astype(float)
+        links = np.zeros(len(block))
+        for rows, own in _unit_rows(table):
+            left, right = (np.flatnonzero(block[rows] == b) for b in (first, second))
+            for at in range(0, len(left), 512):
+                a, b = left[at : at + 512], right if first != second else right[at:]
+                near = (own[a] @ own[b].T >= threshold) & (group[rows[a]][:, None] == group[rows[b]])
+                near = (near if first != second else np.triu(near, 1)).astype(float)
+                a, b = rows[a], rows[b]
+                more = near @ copies[b], near.T @ copies[a]
+                links[a] += more[0]
+                links[b] += more[1]
+        return pa.table({"node": table["node"], "links": links.astype(np.int64)})
 
     return run
 
 
+def _count_links(nodes: DataFrame, components: DataFrame, threshold: float, block: int, staging: Staging) -> DataFrame:
+    """`node, component, links` of every united node, from all pairs of its component.
+
+    A component is sorted by the angle to a vector in its middle and cut into
+    blocks.  Two vectors whose angles add up to no more than the threshold's are
+    linked, and two whose angles differ by more are not, so blocks for which this
+    holds throughout are not compared.
+    """
+    named = components.unionByName(components.select(F.col("component").alias("node"), "component").distinct())
+    members = nodes.join(named, "node")
+    large = named.groupBy("component").agg(F.count("*").alias("n")).where("n > 64")
+    add = lambda total, v: F.zip_with(total, v, lambda x, y: x + y)
+    middles = (
+        members.join(large, "component")
+        .where(F.expr("pmod(xxhash64(node), ceil(n / 64)) = 0"))
+        .groupBy("component")
+        .agg(F.collect_list("vector").alias("some"))
+        .select("component", F.aggregate("some", F.transform(F.col("some")[0], lambda x: F.lit(0.0)), add).alias("middle"))
+    )
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    cosine = dot("vector", "middle") / F.sqrt(dot("vector", "vector") * dot("middle", "middle"))
+    angle = F.when(F.abs(cosine) <= 1, F.acos(cosine)).when(cosine > 1, 0.0)
+    order = ["component", "angle", "node"]
+    placed = staging(
+        members.join(middles, "component", "left")
+        .select("component", F.coalesce(angle, F.lit(math.pi)).alias("angle"), "node", "copies", "vector")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("block", F.floor(F.monotonically_increasing_id() / block))
+    )
+    spans = staging(
+        placed.groupBy("component", "block").agg(
+            F.min("angle").alias("low"), F.max("angle").alias("high"), F.sum("copies").alias("copies")
+        )
+    )
+    reach, slack = math.acos(threshold), 1e-6
+    pairs = (
+        spans.select("component", F.struct("block", "low", "high", "copies").alias("a"))
+        .join(spans.select("component", F.struct("block", "low", "high", "copies").alias("b")), "component")
+        .where("a.block <= b.block")
+        .withColumn("sure", F.col("a.high") + F.col("b.high") <= reach - slack)
+        .where(F.col("b.low") - F.col("a.high") <= reach + slack)
+    )
+    ends = F.when(F.col("a.block") == F.col("b.block"), F.array(F.struct("a.block", "b.copies"))).otherwise(
+        F.array(F.struct("a.block", "b.copies"), F.struct("b.block", "a.copies"))
+    )
+    pairs = staging(
+        pairs.select("component", "sure", F.col("a.block").alias("first"), F.col("b.block").alias("second"), F.explode(ends).alias("end"))
+        .select("component", "sure", "first", "second", "end.block", F.col("end.copies").alias("facing"))
+    )
+    sure = pairs.where("sure").groupBy("component", "block").agg(
+        F.sum("facing").alias("sure"), F.bool_or(F.col("first") == F.col("second")).alias("itself")
+    )
+    compared = (
+        placed.select("component", "block", "node", "copies", "vector")
+        .join(pairs.where("not sure").select("component", "block", "first", "second"), ["component", "block"])
+        .groupBy("first", "second")
+        .applyInArrow(_count(threshold), "node long, links long")
+        .groupBy("node")
+        .agg(F.sum("links").alias("links"))
+    )
+    zero = F.lit(0).cast("long")
+    return (
+        placed.select("component", "block", "node", "copies")
+        .join(sure, ["component", "block"], "left")
+        .join(compared, "node", "left")
+        .select(
+            "node",
+            "component",
+            (F.coalesce("links", zero) + F.coalesce("sure", zero) - F.when(F.col("itself"), F.col("copies")).otherwise(zero)).alias("links"),
+        )
+    )
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -110,10 +206,11 @@ def near_duplicate_vectors(
     Equal vectors are one node from the start and count as links of each other.
     Rows that repeat an id count as vectors of their own, and a null id never
     names a component of rows with ids.  No pair below the threshold is linked.
-    A pair is missed if no pass puts it into one window; more passes or larger
-    windows find more.  Work and shuffle grow with rows x passes, whatever the
-    size of a group of near copies: a window returns counts and one node to unite
-    with for each vector, not pairs.
+    All links within a component are counted.  A component is cut in two if no pass
+    puts any pair that joins its parts into one window; more passes or larger
+    windows find more.  Work and shuffle grow with rows x passes, and for a
+    component of several windows also with the pairs of its blocks that have to be
+    compared; a task returns counts or one node to unite with, never pairs.
     """
     staging = Staging(vectors.sparkSession, "vectors")
     vector = F.col(vector_column).cast("array<double>")
@@ -136,15 +233,14 @@ def near_duplicate_vectors(
     )
     found = staging(
         nodes.join(windows, "node")
-        .select("*", F.posexplode("windows").alias("pass", "window"))
+        .select("node", "vector", F.posexplode("windows").alias("pass", "window"))
         .groupBy("window", "pass")
-        .applyInArrow(_compare(threshold), "node long, links long, other long")
+        .applyInArrow(_unite(threshold), "node long, other long")
     )
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")), staging)
+    components = staging(connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")), staging))
     counted = (
         nodes.select("node", "copies")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
+        .join(_count_links(nodes, components, threshold, window, staging), "node", "left")
         .select(
             "node",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

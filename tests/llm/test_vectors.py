@@ -36,6 +36,17 @@ def test_linked_vectors_equal_brute_force(spark, rows):
     assert {r[0]: tuple(r[1:]) for r in found} == {i: (len(links[i]), group[i], group[i] == i) for i in links}
 
 
+@pytest.mark.parametrize("spread", [0.03, 0.08, 0.11])
+def test_links_of_a_group_of_many_windows_are_all_counted(spark, spread):
+    draw = np.random.default_rng(4)
+    points = draw.standard_normal(16) + spread * 3 * draw.standard_normal((1500, 16))
+    rows = [(i, p.tolist(), i) for i, p in enumerate(points)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, node int"), window=64)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate(want.tolist()))
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vectors.near_duplicate_vectors(none).collect() == []
