@@ -41,8 +41,10 @@ def _sort_keys(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
             for size in np.unique(sizes).tolist():
                 rows = np.flatnonzero(sizes == size)
                 own = flat[starts[rows][:, None] + np.arange(size)]
-                planes = np.random.default_rng([seed, size]).standard_normal((size, passes * 63))
-                signs = (own @ planes > 0).reshape(len(rows), passes, 63)
+                planes = np.random.default_rng([seed, size]).standard_normal((passes, size, 63))
+                # Planes at right angles cut the vectors into more even parts.
+                planes[:, :, :size] = np.linalg.qr(planes[:, :, :size])[0]
+                signs = (own @ planes.transpose(1, 0, 2).reshape(size, -1) > 0).reshape(len(rows), passes, 63)
                 keys[rows] = signs @ weights
             at = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * passes)
             yield pa.RecordBatch.from_arrays(
@@ -186,12 +188,24 @@ def _count_links(nodes: DataFrame, components: DataFrame, threshold: float, bloc
     )
 
 
+def passes_for(rows: int, window: int, threshold: float, recall: float) -> int:
+    """Passes after which a pair at the threshold has shared a window with probability `recall`.
+
+    A random plane has both vectors on one side with probability 1 - angle / pi.  Two
+    whose first `same` signs agree, and no more, lie about half of rows / 2 ** same
+    places apart.  At least 12 passes are made, as windows also end where partitions do.
+    """
+    agree = 1 - math.acos(threshold) / math.pi
+    together = sum(agree**same * (1 - agree) * max(0.0, 1 - rows / 2**same / (2 * window)) for same in range(63))
+    return max(12, math.ceil(math.log(1 - recall) / math.log1p(-together)))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     threshold: float = 0.9,
-    passes: int = 12,
+    recall: float = 0.99,
     window: int = 2048,
     seed: int = 5,
 ) -> DataFrame:
@@ -207,8 +221,9 @@ def near_duplicate_vectors(
     Rows that repeat an id count as vectors of their own, and a null id never
     names a component of rows with ids.  No pair below the threshold is linked.
     All links within a component are counted.  A component is cut in two if no pass
-    puts any pair that joins its parts into one window; more passes or larger
-    windows find more.  Work and shuffle grow with rows x passes, and for a
+    puts any pair that joins its parts into one window.  The number of passes grows
+    with the table, so that a pair at the threshold that nothing else joins is found
+    with a probability of about `recall`, and closer pairs more often.  Work and shuffle grow with rows x passes, and for a
     component of several windows also with the pairs of its blocks that have to be
     compared; a task returns counts or one node to unite with, never pairs.
     """
@@ -220,6 +235,7 @@ def near_duplicate_vectors(
     nodes = staging(
         rows.where("node is not null").groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
     )
+    passes = passes_for(nodes.count(), window, threshold, recall)
     order = ["pass", "size", "key", "node"]
     places = staging(
         _sort_keys(nodes, passes, seed)

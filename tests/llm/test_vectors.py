@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from adtally.llm import top_k, vectors
@@ -47,6 +48,19 @@ def test_links_of_a_group_of_many_windows_are_all_counted(spark, spread):
     assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate(want.tolist()))
 
 
+def test_scattered_pairs_at_the_threshold_are_found_in_a_large_table(spark):
+    draw = np.random.default_rng(6)
+    a, b = draw.standard_normal((2, 20000, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    points = np.concatenate([a, 0.901 * a + np.sqrt(1 - 0.901**2) * b])
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(points)), "embedding": points.tolist()}))
+    found = vectors.near_duplicate_vectors(table, window=32).where("vec_id < 500").collect()
+    want = (points[:500] @ points.T >= 0.9).sum(axis=1) - 1
+    assert sum(r.n_links for r in found) >= 0.97 * want.sum() and want.sum() >= 500
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vectors.near_duplicate_vectors(none).collect() == []
