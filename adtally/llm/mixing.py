@@ -13,6 +13,7 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,40 +38,43 @@ def topic_of(text: Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) ->
     return found
 
 
-def tempered_shares(tokens: Mapping[str, float], power: float) -> dict[str, float]:
-    """Target shares in proportion to the tokens raised to `power`.
+def rake(
+    tokens: np.ndarray, places: Sequence[np.ndarray], targets: Sequence[np.ndarray], turns: int = 500, tolerance: float = 1e-9
+) -> np.ndarray:
+    """Factors for combinations of levels so that each level has its target share of the tokens.
 
-    A power of 1 keeps the corpus's own shares, 0 makes all levels equal.
+    `places` has for each dimension the number of every combination's level.
     """
-    raised = {k: v**power for k, v in tokens.items() if v > 0}
-    total = sum(raised.values())
-    return {k: v / total for k, v in raised.items()}
-
-
-def rake(cells: np.ndarray, targets: Sequence[np.ndarray], turns: int = 500, tolerance: float = 1e-9) -> np.ndarray:
-    """Factors for the cells of a table so that each of its marginals meets its target."""
-    fitted = cells / max(cells.sum(), 1)
+    shares = tokens / max(tokens.sum(), 1)
+    factors = np.ones(len(tokens))
     for _ in range(turns):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(cells.ndim) if a != axis)
-            now = fitted.sum(axis=others)
-            factor = np.divide(target, now, out=np.ones_like(now), where=now > 0)
+        for place, target in zip(places, targets):
+            now = np.bincount(place, shares * factors, len(target)).astype(float)
             worst = max(worst, float(np.abs(now - target)[now > 0].max(initial=0)))
-            fitted = fitted * np.expand_dims(factor, others)
+            factors *= np.divide(target, now, out=np.ones_like(now), where=now > 0)[place]
         if worst < tolerance:
             break
-    return np.divide(fitted * cells.sum(), cells, out=np.zeros_like(fitted), where=cells > 0)
+    return factors
 
 
-def _shares(tokens: Mapping[str, float], rest: float, target: Mapping[str, float] | None, power: float) -> dict[str, float]:
-    """Target shares of the levels and of "other", which has `rest` tokens."""
+def _target_shares(levels: Sequence[str], own: np.ndarray, target: Mapping[str, float] | None, power: float) -> np.ndarray:
+    """Target shares of levels that have the shares `own`.
+
+    Without a target they are in proportion to the own shares raised to `power`: 1
+    keeps them, 0 makes all levels equal.  Levels that a target leaves out keep theirs.
+    """
     if target is None:
-        return tempered_shares({**tokens, OTHER: tokens.get(OTHER, 0) + rest}, power)
-    total = sum(tokens.values()) + rest
-    other = 1 - sum(v for k, v in tokens.items() if k in target) / total if total else 0
-    wanted = sum(v for k, v in target.items() if tokens.get(k))
-    return {k: (1 - other) * v / wanted for k, v in target.items() if tokens.get(k)} | {OTHER: other}
+        return own**power / max((own**power).sum(), 1e-300)
+    named = np.array([k in target for k in levels], bool)
+    wanted = np.array([target.get(k, 0.0) for k in levels], float)
+    return np.where(named, wanted * own[named].sum() / max(wanted.sum(), 1e-300), own)
+
+
+def _level(column: Column, target: Mapping[str, float] | None) -> Column:
+    """The level of each row; nulls, and levels that a given target leaves out, are "other"."""
+    level = column.cast("string")
+    return F.coalesce(level if target is None else F.when(level.isin(list(target)), level), F.lit(OTHER))
 
 
 def mix_to_targets(
@@ -80,7 +84,6 @@ def mix_to_targets(
     id_column: str = "doc_id",
     text_column: str = "text",
     power: float = 0.8,
-    levels: int = 50,
     greatest: float = 1.5,
     seed: int = 17,
 ) -> DataFrame:
@@ -88,10 +91,10 @@ def mix_to_targets(
 
     `dimensions` names the columns to balance, such as source, language and
     topic.  `targets` has for each of them the wanted shares of its levels; where
-    it has none, shares are tempered by `power`.  The `levels` largest levels of
-    a dimension are balanced; all others, those without a target, and nulls are
-    one level "other".  So the raked table has at most `levels` + 1 rows a
-    dimension, whatever the number of documents or sources.
+    it has none, shares are tempered by `power`.  Every level has a target of its
+    own; only nulls and levels that a given target leaves out are one level "other".
+    The raked table has a row for each combination of levels that occurs, and the
+    driver holds it, so its memory grows with these, not with the documents.
 
     Adds to each row `n_tokens` (parts between spaces), `weight` (1 on average
     over tokens), `probability` (the weight divided by `greatest`, at most 1: a
@@ -103,39 +106,23 @@ def mix_to_targets(
     spark = docs.sparkSession
     names = [f"__{n}" for n in dimensions]
     docs = docs.drop("n_tokens", "weight", "probability", "sampled").withColumns(
-        {n: F.coalesce(c.cast("string"), F.lit(OTHER)) for n, c in zip(names, dimensions.values())}
+        {n: _level(c, (targets or {}).get(own)) for n, (own, c) in zip(names, dimensions.items())}
         | {"n_tokens": F.size(F.split(F.coalesce(F.col(text_column), F.lit("")), " ")).cast("long")}
     )
-    sums = Staging(spark, "mixing")(docs.groupBy(*names).agg(F.sum("n_tokens").alias("n")))
-
-    shares = []
-    folded = sums
+    staging = Staging(spark, "mixing")
+    cells = staging(docs.groupBy(*names).agg(F.sum("n_tokens").alias("n"))).toArrow()
+    tokens = cells["n"].to_numpy().astype(float)
+    places, shares = [], []
     for name, own in zip(names, dimensions):
-        target = (targets or {}).get(own)
-        by_level = sums.groupBy(name).agg(F.sum("n").alias("n"))
-        if target is not None:
-            by_level = by_level.where(F.col(name).isin(list(target)))
-        top = {r[0]: float(r[1]) for r in by_level.orderBy(F.desc("n"), name).limit(levels).collect()}
-        rest = float(sums.agg(F.sum("n")).first()[0] or 0) - sum(top.values())
-        shares.append(_shares(top, rest, target, power))
-        folded = folded.withColumn(name, F.when(F.col(name).isin(list(top)), F.col(name)).otherwise(OTHER))
-    cells = folded.groupBy(*names).agg(F.sum("n").alias("n")).collect()
-
-    order = [sorted(s) for s in shares]
-    table = np.zeros([len(o) for o in order])
-    places = [tuple(o.index(r[n]) for n, o in zip(names, order)) for r in cells]
-    for place, row in zip(places, cells):
-        table[place] = row["n"]
-    factors = rake(table, [np.array([s[k] for k in o]) for s, o in zip(shares, order)])
-    weights = spark.createDataFrame(
-        [(*(row[n] for n in names), float(factors[place])) for place, row in zip(places, cells)],
-        ", ".join(f"{n} string" for n in names) + ", weight double",
-    )
-    for name, own in zip(names, order):
-        docs = docs.withColumn(name, F.when(F.col(name).isin(own), F.col(name)).otherwise(OTHER))
+        coded = cells[name].combine_chunks().dictionary_encode()
+        places.append(coded.indices.to_numpy())
+        now = np.bincount(places[-1], tokens, len(coded.dictionary)) / max(tokens.sum(), 1)
+        shares.append(_target_shares(coded.dictionary.to_pylist(), now, (targets or {}).get(own), power))
+    factors = rake(tokens, places, shares)
+    weights = staging(spark.createDataFrame(cells.select(names).append_column("weight", pa.array(factors))))
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     return (
-        docs.join(F.broadcast(weights), names, "left")
+        docs.join(weights, names, "left")
         .drop(*names)
         .withColumn("probability", F.least(F.lit(1.0), F.col("weight") / greatest))
         .withColumn("sampled", draw < F.col("probability"))
