@@ -8,6 +8,7 @@ probabilities in proportion to it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -28,6 +29,8 @@ TOPIC_TERMS = {
 }
 OTHER = "other"
 
+_LOG = logging.getLogger(__name__)
+
 
 def topic_of(text: Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) -> Column:
     """The first topic of which a text has a phrase, else "other"."""
@@ -38,24 +41,43 @@ def topic_of(text: Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) ->
     return found
 
 
+def _within_reach(target: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares in proportion to `target`, but for those that would exceed `most`."""
+    reached, full = target, np.zeros(len(target), bool)
+    while (over := (reached > most) & ~full).any():
+        full |= over
+        rest = target[~full].sum()
+        reached = np.where(full, most, target * (1 - most[full].sum()) / rest if rest > 0 else most)
+    return reached
+
+
 def rake(
-    tokens: np.ndarray, places: Sequence[np.ndarray], targets: Sequence[np.ndarray], turns: int = 500, tolerance: float = 1e-9
+    tokens: np.ndarray,
+    places: Sequence[np.ndarray],
+    targets: Sequence[np.ndarray],
+    greatest: float = np.inf,
+    turns: int = 500,
+    tolerance: float = 1e-9,
 ) -> np.ndarray:
     """Factors for combinations of levels so that each level has its target share of the tokens.
 
-    `places` has for each dimension the number of every combination's level.
+    `places` has for each dimension the number of every combination's level.  No
+    factor exceeds `greatest`: combinations that reach it are held there, and the
+    others are fitted to what is left of the targets.
     """
     shares = tokens / max(tokens.sum(), 1)
     factors = np.ones(len(tokens))
+    if np.isfinite(greatest):
+        targets = [_within_reach(t, greatest * np.bincount(p, shares, len(t))) for p, t in zip(places, targets)]
     for _ in range(turns):
         worst = 0.0
         for place, target in zip(places, targets):
-            now = np.bincount(place, shares * factors, len(target)).astype(float)
+            now = np.bincount(place, shares * np.minimum(factors, greatest), len(target)).astype(float)
             worst = max(worst, float(np.abs(now - target)[now > 0].max(initial=0)))
             factors *= np.divide(target, now, out=np.ones_like(now), where=now > 0)[place]
         if worst < tolerance:
             break
-    return factors
+    return np.minimum(factors, greatest)
 
 
 def _target_shares(levels: Sequence[str], own: np.ndarray, target: Mapping[str, float] | None, power: float) -> np.ndarray:
@@ -84,7 +106,7 @@ def mix_to_targets(
     id_column: str = "doc_id",
     text_column: str = "text",
     power: float = 0.8,
-    greatest: float = 1.5,
+    greatest: float = 2.5,
     seed: int = 17,
 ) -> DataFrame:
     """Weigh every document for target token shares, and draw a sample of them.
@@ -97,8 +119,11 @@ def mix_to_targets(
     driver holds it, so its memory grows with these, not with the documents.
 
     Adds to each row `n_tokens` (parts between spaces), `weight` (1 on average
-    over tokens), `probability` (the weight divided by `greatest`, at most 1: a
-    combination that would need still more is kept whole) and `sampled`, drawn
+    over tokens, at most `greatest`), `probability` (the weight divided by
+    `greatest`) and `sampled`.  So the sample has one part in `greatest` of the
+    tokens, and a level can get up to `greatest` times its own share.  Where a
+    target is higher, the level is kept whole, the others share the rest in
+    proportion to their targets, and the shares reached are logged.  Documents are drawn
     from the id and `seed` alone, so a rerun keeps the same documents.  Rows that
     repeat an id are drawn alike, and a null text counts as empty.  Columns of
     these names are replaced; all others are carried along.
@@ -112,18 +137,23 @@ def mix_to_targets(
     staging = Staging(spark, "mixing")
     cells = staging(docs.groupBy(*names).agg(F.sum("n_tokens").alias("n"))).toArrow()
     tokens = cells["n"].to_numpy().astype(float)
-    places, shares = [], []
+    places, shares, levels = [], [], []
     for name, own in zip(names, dimensions):
         coded = cells[name].combine_chunks().dictionary_encode()
         places.append(coded.indices.to_numpy())
+        levels.append(coded.dictionary)
         now = np.bincount(places[-1], tokens, len(coded.dictionary)) / max(tokens.sum(), 1)
         shares.append(_target_shares(coded.dictionary.to_pylist(), now, (targets or {}).get(own), power))
-    factors = rake(tokens, places, shares)
+    factors = rake(tokens, places, shares, greatest)
+    for own, place, level, target in zip(dimensions, places, levels, shares):
+        reached = np.bincount(place, tokens * factors, len(target)) / max((tokens * factors).sum(), 1)
+        for at in np.flatnonzero(np.abs(reached - target) > 0.01 * target):
+            _LOG.warning("%s %s: target share %.3g, reached %.3g", own, level[at], target[at], reached[at])
     weights = staging(spark.createDataFrame(cells.select(names).append_column("weight", pa.array(factors))))
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     return (
         docs.join(weights, names, "left")
         .drop(*names)
-        .withColumn("probability", F.least(F.lit(1.0), F.col("weight") / greatest))
+        .withColumn("probability", F.col("weight") / greatest)
         .withColumn("sampled", draw < F.col("probability"))
     )

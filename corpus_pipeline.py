@@ -35,9 +35,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the combinations of source, language and topic that are over-represented."""
+    """Draw a sample in which sources, languages and topics have their target shares."""
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))}
-    return mixing.mix_to_targets(docs, dimensions, greatest=1.0).where("sampled").select(docs.columns)
+    return mixing.mix_to_targets(docs, dimensions).where("sampled").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
