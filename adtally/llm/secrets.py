@@ -39,8 +39,8 @@ BASE_KINDS = (
 )
 #: Reported where few owners have the value.
 OWNED_KINDS = (
-    Kind("service", r"\b(?:gh[pousr]_|xox[abprs]-|sk-|glpat-|AIza)[A-Za-z0-9_-]{16,}"),
-    Kind("login", r"://[^\s:/@]{1,64}:([^\s:/@]{4,64})@", group=1),
+    Kind("service", r"\b(?:gh[pousr]_|github_pat_|xox[abprs]-|sk-|glpat-|AIza)[A-Za-z0-9_-]{16,}"),
+    Kind("login", r"://[^\s:/@]++:([^\s:/@]{4,}+)@", group=1),
     Kind("bearer", r"\b[Bb]earer ([A-Za-z0-9+/_.=-]{20,})", group=1),
 )
 
