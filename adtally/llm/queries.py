@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import language, lattice, lines, minhash, mixing, packing, secrets, token_files, top_k, vectors
+from adtally.llm import language, lattice, lines, minhash, mixing, packing, periodic, secrets, token_files, top_k, url_filter, vectors, whitening
 from adtally.session import work_dir
 
 
@@ -82,3 +82,50 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document; a source is an owner, and each document a repository of it."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return secrets.find_secrets(docs, repository=F.col("doc_id"), owner=F.col("source"))
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """What repeats itself in every text: the number of runs, the most repetitive one, and digests.
+
+    `runs_sha256` is taken over a line `start,length,period` for each run and
+    `collapsed_sha256` over the text without repeats.
+    """
+    found = periodic.periodic_runs(docs)
+    # Shares of length to period are compared as products, so equal ones tie; the first run wins.
+    more = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("(1000 * most.length) div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", lambda run: F.concat(line(run), F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's first 32 uncorrelated components, a row for each."""
+    table = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(vectors.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")) + 1_000_000)
+    white = whitening.whiten(table.select("vec_id", whole.alias("vector")), "vec_id", "vector", components=32)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "own")
+    return white.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "own.whitened", "own.explained", "identity_error"
+    )
+
+
+#: Sections of sites that are always or never taken.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def filtered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to take each page, by rules and by the look of its address.
+
+    The model learns from hosts that name an unwanted kind of site, against all others.
+    """
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return url_filter.filter_urls(pages, URL_RULES, blocked=url_filter.names_unwanted_site(F.col("url")))
