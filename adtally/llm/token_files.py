@@ -96,9 +96,9 @@ def write_token_files(
                 before += int(counts.sum())
 
     (
-        docs.mapInArrow(encode, f"id {kind}, n_tokens long, packed binary")
-        .repartitionByRange("id")
+        docs.repartitionByRange("id")  # the ranges come from a sample, so texts are encoded after it
         .sortWithinPartitions("id")
+        .mapInArrow(encode, f"id {kind}, n_tokens long, packed binary")
         .mapInArrow(
             block,
             f"start_in_part long, n_ids long, bits int, ids array<{kind}>, counts array<long>,"
