@@ -22,12 +22,19 @@ from adtally.llm.tokenizing import TextEncoder, encode_texts
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """The lowest `bits` bits of each id, lowest first, without gaps."""
-    spread = np.unpackbits(ids.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)
+    own = ids.astype("<u4", copy=False).view(np.uint8)
+    if bits % 8 == 0:
+        return own.reshape(-1, 4)[:, : bits // 8].tobytes()
+    spread = np.unpackbits(own, bitorder="little").reshape(-1, 32)
     return np.packbits(spread[:, :bits], bitorder="little").tobytes()
 
 
 def unpack_ids(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first `count` ids of what `pack_ids` made."""
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, : bits // 8] = np.frombuffer(data, np.uint8, count * bits // 8).reshape(count, -1)
+        return whole.reshape(-1).view("<u4")
     spread = np.zeros((count, 32), np.uint8)
     own = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little")
     spread[:, :bits] = own.reshape(count, bits)
