@@ -34,7 +34,13 @@ from adtally.plans import ledger as ldg
 from adtally.plans.defaults import PIPELINE
 from adtally.schemas import ALLOWED_EVENT_TYPES, BASE_EVENT_COLUMNS, FACT_KEY, JOB_DIMENSION_COLUMNS
 from adtally.sources import sinks
-from adtally.sources.tracking import key_or_text_micros, scan_since_timestamp, scan_since_timeuuid
+from adtally.sources.tracking import (
+    key_or_text_micros,
+    open_event_log,
+    scan_since_timestamp,
+    scan_since_timeuuid,
+    without_other_days,
+)
 from adtally.session import delete_dir, work_dir
 from adtally.tables import path_exists
 
@@ -44,6 +50,14 @@ DAY_US = 86400 * 1000000
 SPAN_COLUMN = "_span"
 
 
+def _open_log(spark: SparkSession, tracking, day_marks: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The log and its day marks; a log named by its path brings its own marks."""
+    if isinstance(tracking, str):
+        log_, kept = open_event_log(spark, tracking)
+        return log_, kept if day_marks is None else day_marks
+    return tracking, day_marks
+
+
 def make_run_id(pipeline: str, start_us: int) -> str:
     """Stable id of a run: the same pipeline and start mark give the same id.
 
@@ -162,7 +176,7 @@ def read_committed_facts(spark: SparkSession, facts_path: str, ledger, pipeline:
 
 def incremental_load(
     spark: SparkSession,
-    tracking: DataFrame,
+    tracking: DataFrame | str,
     job: DataFrame,
     ledger,
     facts_path: str,
@@ -177,14 +191,16 @@ def incremental_load(
 ) -> tuple[RunOutcome, DataFrame]:
     """One hourly run: mark, read, gate, build, write facts, then the ledger.
 
-    ``until`` caps the run's event time (catch-up and trailing real time);
-    ``start`` overrides the ledger mark; ``day_marks`` spares the scan stored
-    days without new events.  With ``by_client_time`` the run reads events whose
+    ``tracking`` is the path of a log written by ``write_tracking``, of which only
+    the days with new events are opened, or a DataFrame; ``day_marks`` does the
+    same for the latter.  ``until`` caps the run's event time (catch-up and trailing
+    real time); ``start`` overrides the ledger mark.  With ``by_client_time`` the run reads events whose
     client text is after the mark, whatever their key's time, and moves the mark
     on that clock; one pipeline keeps to one clock.  Returns the outcome and the run's facts as
     stored (no rows when nothing was written).  Any error appends a FAILED
     ledger row carrying the start mark, and is raised.
     """
+    tracking, day_marks = _open_log(spark, tracking, day_marks)
     start_us = ldg.watermark_micros(spark, ledger, pipeline) if start is None else to_micros(start)
     until_us = None if until is None else to_micros(until)
     try:
@@ -266,7 +282,7 @@ def stage_backlog(
 
 def catch_up_backlog(
     spark: SparkSession,
-    tracking: DataFrame,
+    tracking: DataFrame | str,
     job: DataFrame,
     ledger,
     facts_path: str,
@@ -286,6 +302,7 @@ def catch_up_backlog(
     the next run of either kind.  Returns the outcomes and the facts of all runs
     summed per key, which equal one incremental run from the same mark.
     """
+    tracking, day_marks = _open_log(spark, tracking, day_marks)
     step_us = parse_step(step)
     mark_us = ldg.watermark_micros(spark, ledger, pipeline)
     path = work_dir(spark, "catch_up_backlog")
@@ -367,7 +384,7 @@ def full_load(
 
 def backfill_date_range(
     spark: SparkSession,
-    tracking: DataFrame,
+    tracking: DataFrame | str,
     job: DataFrame,
     facts_path: str,
     from_date,
@@ -383,12 +400,14 @@ def backfill_date_range(
     range left without any fact are overwritten empty.  Other dates are not
     touched, and a rerun leaves the table unchanged.  Events are chosen by
     their own time, on whichever day they are stored; the gate counts the rows
-    stored within one day of the range.
+    stored within one day of the range.  Of a log given by its path (see
+    ``incremental_load``) only the days that hold such events are opened.
     """
     stage = "backfill_date_range"
     lo = dt.date.fromisoformat(str(from_date))
     hi = dt.date.fromisoformat(str(to_date))
     check_columns(job, JOB_DIMENSION_COLUMNS, stage)
+    tracking, day_marks = _open_log(spark, tracking, None)
     near = tracking.where(
         F.col("event_date").between(F.lit(lo - dt.timedelta(days=1)), F.lit(hi + dt.timedelta(days=1)))
     )
@@ -397,7 +416,8 @@ def backfill_date_range(
         F.count(F.lit(1)).alias("total"), F.count_if(~valid).alias("invalid")
     ).first()
     raise_unless_passed(s["total"], s["invalid"], ratio, stage)
-    in_range = fact_base(tracking, stage).where(F.to_date("event_time").between(F.lit(lo), F.lit(hi)))
+    some = without_other_days(tracking, day_marks, to_micros(str(lo)) - 1, to_micros(str(hi + dt.timedelta(days=1))) - 1)
+    in_range = fact_base(some, stage).where(F.to_date("event_time").between(F.lit(lo), F.lit(hi)))
     facts = facts_from_events(kept_events(in_range), job, sources, now)
     obs = Observation("backfilled_dates")
     facts = facts.observe(obs, F.collect_set("dates").alias("dates"))

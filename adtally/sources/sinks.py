@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adtally.functions.timeuuid import uuid_unix_micros
 from adtally.operators.events import dedupe_events
 from adtally.schemas import TRACKING_KEY
+from adtally.sources.tracking import day_marks_path, stored_day_marks
 from adtally.tables import path_exists
 
 DEFAULT_BATCH_ROWS = 10000
@@ -116,15 +117,24 @@ def write_tracking(events: DataFrame, path: str, sort_by_time: bool = True) -> i
     keys already stored are skipped; only the days this batch touches are
     read back (partition pruning on a short, bounded list of dates).
     Within each file rows are ordered by event time.  Returns rows appended.
+
+    The event times of each day (see ``stored_day_marks``) are recorded before
+    the append: a crash in between makes readers open a day too many, never
+    too few.
     """
     spark = events.sparkSession
+    marks = stored_day_marks(events.where(F.col("create_time").isNotNull())).collect()
+    days = [r["event_date"] for r in marks]
     new = dedupe_events(events)
-    days = [r[0] for r in new.select("event_date").distinct().collect()]
     stored = stored_keys(spark, path, days)
     if stored is not None:
         new = new.join(stored, TRACKING_KEY, "left_anti")
+    new = new.hint("rebalance", "event_date")  # few files for each day, large days split
     if sort_by_time:
         new = new.sortWithinPartitions("event_date", uuid_unix_micros("create_time"), "create_time")
+    if marks:
+        kept = spark.createDataFrame(marks, "event_date date, earliest_us long, latest_us long")
+        kept.coalesce(1).write.mode("append").parquet(day_marks_path(path))
     obs = Observation("events_appended")
     new = new.observe(obs, F.count(F.lit(1)).alias("rows"))
     new.write.mode("append").partitionBy("event_date").parquet(path)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.functions.timestamps import to_micros
-from adtally.functions.timeuuid import uuid_unix_micros
+from adtally.functions.timeuuid import time_uuid_key, uuid_unix_micros
 from adtally.operators.facts import build_hourly_facts
 from adtally.plans import ledger as ldg
 from adtally.plans import loads
+from adtally.sources.sinks import write_tracking
 from adtally.sources.tracking import key_or_text_micros, scan_since_timeuuid, stored_day_marks
 from adtally.tables import TableDir
 
@@ -144,3 +145,31 @@ def test_any_error_leaves_a_failed_row(spark, setup, monkeypatch):
         loads.incremental_load(spark, t.tracking, t.job, ledger, facts_path, now=NOW)
     last = ldg.read_ledger(spark, ledger).orderBy(F.desc("id")).select("status", F.unix_micros("max_event_time")).first()
     assert tuple(last) == ("FAILED", mark)
+
+
+def test_an_hourly_run_opens_only_days_with_new_events(spark, setup, scratch):
+    t, ledger, facts_path = setup
+    log = f"{scratch}/log"
+    write_tracking(t.tracking, log)
+    after = {"now": NOW, "start": "2026-04-15 00:00:00"}
+    want = _totals(loads.incremental_load(spark, t.tracking, t.job, ledger, f"{scratch}/all", **after)[1])
+    # Old days are replaced by text, so a run that opens one fails.
+    for day in (dt.date(2026, 3, 1) + dt.timedelta(days=n) for n in range(31)):
+        spark.createDataFrame([("not parquet",)], "value string").write.mode("overwrite").text(f"{log}/event_date={day}")
+    with pytest.raises(Exception):
+        spark.read.schema(t.tracking.schema).parquet(log).agg(F.max("ts")).collect()
+    assert _totals(loads.incremental_load(spark, log, t.job, ledger, facts_path, **after)[1]) == want
+    loads.backfill_date_range(spark, log, t.job, f"{scratch}/days", "2026-04-20", "2026-04-21", now=NOW)
+
+
+def test_a_late_append_to_an_old_day_is_loaded(spark, setup, scratch):
+    t, ledger, facts_path = setup
+    log = f"{scratch}/log"
+    write_tracking(t.tracking, log)
+    first = loads.incremental_load(spark, log, t.job, ledger, facts_path, now=NOW)[0]
+    assert loads.incremental_load(spark, log, t.job, ledger, facts_path, now=NOW)[0].status == "EMPTY"
+    key = F.lit(first.max_us + 3_600_000_000)
+    late = t.tracking.where("custom_track = 'click' and job_id is not null").limit(1)
+    write_tracking(late.withColumns({"create_time": time_uuid_key(key, F.lit(7)), "event_date": F.to_date(F.lit("2026-03-02"))}), log)
+    second, facts = loads.incremental_load(spark, log, t.job, ledger, facts_path, now=NOW)
+    assert (second.status, second.rows, _totals(facts)[0]) == ("SUCCESS", 1, 1)
