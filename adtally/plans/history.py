@@ -1,9 +1,10 @@
-"""Maintenance of the day-partitioned legacy fact table: compaction and merge.
+"""Maintenance of the legacy fact table, laid out by day: compaction and merge.
 
-Both rewrite data in place.  The new content is first cut from its lineage
-with a reliable ``checkpoint()`` (written below the shared checkpoint
-folder), so overwriting the files it was read from is safe and a lost
-executor recomputes nothing from the overwritten input.
+Compaction writes a new version of the table beside the old one (see
+``sources.versions``).  A merge replaces only the days that receive new rows.
+Their new content is first cut from its lineage with a reliable ``checkpoint()``
+(written below the shared checkpoint folder), so overwriting the files it was read
+from is safe and a lost executor recomputes nothing from the overwritten input.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from pyspark.sql import functions as F
 from adtally.operators.audits import compact_facts, merge_facts
 from adtally.session import ensure_checkpoint_dir
 from adtally.sources.sinks import replace_partitions
+from adtally.sources.versions import current_path, read_current, replace_table
 
 
-def compact_fact_table(spark: SparkSession, path: str) -> DataFrame:
+def compact_fact_table(spark: SparkSession, path: str, by: str = "dates") -> DataFrame:
     """Replace a fact table with one row per hour key, and return it."""
-    ensure_checkpoint_dir(spark)
-    compacted = compact_facts(spark.read.parquet(path)).checkpoint(eager=True)
-    compacted.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    compacted = compact_facts(read_current(spark, path)).hint("rebalance", by)
+    return replace_table(compacted, path, [by])
 
 
 def merge_into_fact_table(spark: SparkSession, path: str, new_facts: DataFrame, by: str = "dates") -> DataFrame:
@@ -29,12 +29,21 @@ def merge_into_fact_table(spark: SparkSession, path: str, new_facts: DataFrame,
 
     Only the partitions that receive new rows are read and rewritten: their
     old rows without a new row for the same hour key stay, the rest are
-    replaced.  Other partitions are not touched.  Returns the whole table.
+    replaced.  Other partitions are not touched.  A table with other columns or
+    types, such as a compacted one, is written anew in the merged layout; its rows
+    have no ``id`` or source then.  Returns the whole table.
     """
     ensure_checkpoint_dir(spark)
     new_facts = new_facts.checkpoint(eager=True)
+    old = read_current(spark, path)
+    layout = {(f.name, f.dataType) for f in old.schema}
+    for column, kind in (("id", "bigint"), ("sources", "string")):
+        if column not in old.columns:
+            old = old.withColumn(column, F.lit(None).cast(kind))
+    merged = merge_facts(old, new_facts)
+    if layout != {(f.name, f.dataType) for f in merged.schema}:
+        return replace_table(merged.hint("rebalance", by), path, [by])
     touched = [r[0] for r in new_facts.select(by).distinct().collect()]
-    old = spark.read.parquet(path).where(F.col(by).isin(touched))
-    merged = merge_facts(old, new_facts).checkpoint(eager=True)
-    replace_partitions(merged, path, by)
-    return spark.read.parquet(path)
+    merged = merge_facts(old.where(F.col(by).isin(touched)), new_facts).checkpoint(eager=True)
+    replace_partitions(merged, current_path(spark, path), by)
+    return read_current(spark, path)

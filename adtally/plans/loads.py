@@ -41,6 +41,7 @@ from adtally.sources.tracking import (
     scan_since_timeuuid,
     without_other_days,
 )
+from adtally.sources.versions import replace_table
 from adtally.session import delete_dir, work_dir
 from adtally.tables import path_exists
 
@@ -360,7 +361,8 @@ def full_load(
     without an event time (none by default) and nothing is written when it
     fails.  Every row carries ``event_watermark``, the latest event time of
     any decodable row, which comes out of the gate's own aggregate.  The
-    table is overwritten, so a rerun gives the same table.
+    table is replaced once the new one is complete (see ``sources.versions``), so
+    a crash leaves the old table and a rerun gives the same one.
     """
     stage = "full_load"
     check_columns(tracking, BASE_EVENT_COLUMNS, stage)
@@ -378,8 +380,7 @@ def full_load(
     warn_on_dropped({"total_rows": valid_rows, "dropped_rows": valid_rows - s["kept"]}, stage)
     facts = facts_from_events(kept_events(timed), job, sources, now)
     facts = facts.withColumn("event_watermark", micros_literal(s["max_us"]))
-    facts.write.mode("overwrite").parquet(facts_path)
-    return spark.read.parquet(facts_path)
+    return replace_table(facts, facts_path)
 
 
 def backfill_date_range(
