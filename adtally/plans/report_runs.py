@@ -147,9 +147,11 @@ def forecast_campaign_spend(
 ) -> DataFrame:
     """Spend forecast per campaign for the days after the history ends.
 
-    History is the legacy facts up to the first day the log covers, then
-    click spend rebuilt from the log's kept events.  The small daily table
-    is checkpointed, so the as-of day and the forecast read it once.
+    History is the legacy facts up to the first day the log stores, then
+    click spend rebuilt from the log's kept events.  Events whose key lies
+    outside the stored days, such as one of the year 2100, have no part in it.
+    The small daily table is checkpointed, so the as-of day and the forecast
+    read it once.
     """
     from pyspark.sql import functions as F
 
@@ -159,9 +161,9 @@ def forecast_campaign_spend(
 
     t = _tables(spark, tables_dir)
     ensure_checkpoint_dir(spark)
+    recent_from, recent_to = t.tracking.agg(F.min("event_date"), F.max("event_date")).first()
     recent = fc.event_daily_spend(kept_events(fact_base(t.tracking, "forecast_campaign_spend")))
-    recent = recent.checkpoint(eager=True)
-    recent_from = recent.agg(F.min("day")).first()[0]
+    recent = recent.where(F.col("day").between(F.lit(recent_from), F.lit(recent_to)))
     daily = fc.daily_spend_history(fc.legacy_daily_spend(t.fact_history), recent, recent_from)
     daily = daily.checkpoint(eager=True)
     as_of = daily.agg(F.max("day")).first()[0]

@@ -46,6 +46,17 @@ BATCH_COLUMN = "batch_id"
 COUNTED = "_counted"
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold the state of streams in RocksDB on the executors' disks, not in their heap.
+
+    Days of event keys outgrow the heap.  A checkpoint keeps the store it began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+
 def read_tracking_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -131,6 +142,7 @@ def start_file_sink(
     name: str | None = None,
 ) -> StreamingQuery:
     """Append a streaming frame to a Parquet folder, exactly once."""
+    keep_state_on_disk(df.sparkSession)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")

@@ -4,8 +4,13 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from adtally.functions.timestamps import to_micros
+from adtally.functions.timeuuid import time_uuid_key
 from adtally.operators import forecast as fc
+from adtally.plans import report_runs
+from adtally.tables import TableDir
 
 AS_OF = dt.date(2026, 4, 30)
 
@@ -68,3 +73,14 @@ def test_history_prefers_rebuilt_days(spark):
         .selectExpr("campaign_id", "day", "CAST(spend AS DECIMAL(28,4)) AS spend")
     got = sorted((r.day, float(r.spend)) for r in fc.daily_spend_history(legacy, recent, dt.date(2026, 3, 1)).collect())
     assert got == [(dt.date(2026, 2, 27), 5.0), (dt.date(2026, 3, 1), 3.0)]
+
+
+def test_stray_keys_change_no_forecast(spark, data_root, scratch):
+    t = TableDir(spark, f"{data_root}/sf0.001")
+    want = report_runs.forecast_campaign_spend(spark, f"{data_root}/sf0.001")
+    t.fact_history.write.parquet(f"{scratch}/fact_history.parquet")
+    click = t.tracking.where("custom_track = 'click' and campaign_id is not null and bid > 0").limit(1)
+    strays = [click.withColumn("create_time", time_uuid_key(F.lit(to_micros(day)), F.lit(1))) for day in ("1990-01-01", "2100-01-01")]
+    t.tracking.union(strays[0]).union(strays[1]).write.parquet(f"{scratch}/tracking.parquet")
+    got = report_runs.forecast_campaign_spend(spark, scratch)
+    assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
