@@ -173,10 +173,12 @@ def one_per_key(df: DataFrame, key: Iterable[str] = TRACKING_KEY, order: Iterabl
     rest = [c for c in df.columns if c not in key]
     if not rest:
         return df.dropDuplicates(key)
-    present = [c for c in order if c in rest]
-    rank = F.struct(*[x for c in present for x in (F.col(c).isNull(), F.col(c))], F.struct(*rest))
-    best = df.groupBy(*key).agg(F.min_by(F.struct(*rest), rank).alias("_copy"))
-    return best.select(*[F.col(c) if c in key else F.col(f"_copy.{c}").alias(c) for c in df.columns])
+    first = [c for c in order if c in rest]
+    # One struct is both the order and the row, so each column is shuffled once.
+    places = [x for c in first for x in (F.col(c).isNull().alias(f"{c} is null"), F.col(c))]
+    copy = F.struct(*places, *[c for c in rest if c not in first])
+    best = df.groupBy(*key).agg(F.min(copy).alias("_copy"))
+    return best.select(*[F.col(c) if c in key else F.col("_copy")[c].alias(c) for c in df.columns])
 
 
 def dedupe_events(df: DataFrame, key: Iterable[str] = TRACKING_KEY) -> DataFrame:
