@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.staging import Staging
@@ -45,32 +45,42 @@ OWNED_KINDS = (
 )
 
 
-def _spans(text: Column, kind: Kind, number: int) -> Column:
-    """`start, kind, end, value` of every match with a long enough secret.
+MATCHES = "array<struct<kind: int, number: int, gap: int, size: int, value: string>>"
 
-    Starts follow from the lengths of the texts between matches, in code points.
-    """
+
+def _matches(text: Column, kind: Kind, number: int) -> Column:
+    """Every match in order: the characters since the one before, its own, and the secret in it."""
     between = F.split(text, kind.pattern)
     found = F.arrays_zip(
         F.transform(between, F.length).alias("gap"),
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)).alias("value"),
     )
-    span = "struct<start: int, kind: int, end: int, value: string>"
-
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + F.coalesce(F.length(match["whole"]), F.lit(0))
-        new = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), match["value"].alias("value"))
-        good = F.length(match["value"]) >= kind.least
-        return F.struct(
-            end.alias("at"),
-            F.when(good, F.concat(state["spans"], F.array(new))).otherwise(state["spans"]).cast(f"array<{span}>").alias("spans"),
-        )
+    # What follows the last match is a gap without one.
+    matches = F.filter(
+        F.transform(found, lambda m, i: F.struct(F.lit(number), i, m["gap"], F.length(m["whole"]), m["value"])).cast(MATCHES),
+        lambda m: m["size"].isNotNull(),
+    )
+    return F.when(text.rlike(kind.pattern), matches).otherwise(F.array().cast(MATCHES))
+
 
-    none = F.array().cast(f"array<{span}>")
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.pattern), F.aggregate(found, first, add, lambda s: s["spans"])).otherwise(none)
+def _spans(found: DataFrame, kinds: list[Kind]) -> DataFrame:
+    """`s` (`start, kind, end, value`) of every match with a long enough secret, in code points.
+
+    Starts are running sums over a text's matches, so the work grows with their number.
+    """
+    so_far = Window.partitionBy("row", "m.kind").orderBy("m.number").rowsBetween(Window.unboundedPreceding, 0)
+    least = F.element_at(F.array(*(F.lit(k.least) for k in kinds)), F.col("m.kind") + 1)
+    return (
+        found.where(F.size("found") > 0)
+        .select("row", "repository", "owner", F.explode("found").alias("m"))
+        .withColumn("end", F.sum(F.col("m.gap") + F.col("m.size")).over(so_far))
+        .where(F.length("m.value") >= least)
+        .select(
+            "row", "repository", "owner",
+            F.struct((F.col("end") - F.col("m.size")).alias("start"), "m.kind", "end", "m.value").alias("s"),
+        )
+    )
 
 
 def _listed(spans: Column, names: list[str]) -> Column:
@@ -110,33 +120,33 @@ def find_secrets(
             F.col(id_column),
             F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
             F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
-            F.concat(*(_spans(text, k, n) for n, k in enumerate(kinds))).alias("found"),
+            F.concat(*(_matches(text, k, n) for n, k in enumerate(kinds))).alias("found"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    secrets = found.where(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("s"))
-    hashed = secrets.select("row", "repository", "owner", "s", F.xxhash64("s.value").alias("hash"))
+    hashed = _spans(found, kinds).withColumn("hash", F.xxhash64("s.value"))
     places = hashed.select("hash", "owner", "repository").distinct()
     owners = places.groupBy("hash", "owner").agg(F.count("*").alias("repositories")).groupBy("hash").agg(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
     copied = (F.col("owners") >= shared_by) & (F.col("repositories") >= shared_by)
+    kind = F.col("s.kind")
     judged = (
         hashed.join(owners, "hash")
         .groupBy("row")
         .agg(
-            F.count_if(~copied).alias("live"),
-            F.count_if(copied).alias("copied"),
-            F.collect_list(F.when(~copied & (F.col("s.kind") >= base), F.col("s"))).alias("added"),
+            *(F.count_if(kind == n).alias(f"n_{k.name}") for n, k in enumerate(BASE_KINDS)),
+            F.collect_list(F.when(kind < base, F.col("s"))).alias("own"),
+            F.collect_list(F.when((kind < base) | ~copied, F.col("s"))).alias("all"),
+            F.count_if(~copied).alias("n_live"),
+            F.count_if(copied).alias("n_copied"),
         )
     )
-    own = F.filter("found", lambda s: s["kind"] < base)
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
-    zero = F.lit(0).cast("long")
-    return found.join(judged, "row", "left").select(
+    count = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    return found.select(id_column, "row").join(judged, "row", "left").select(
         F.col(id_column),
-        *(count(n).alias(f"n_{k.name}") for n, k in enumerate(BASE_KINDS)),
-        F.sha2(_listed(own, names), 256).alias("base_sha256"),
-        _listed(F.concat(own, F.coalesce("added", F.filter("found", lambda s: F.lit(False)))), names).alias("spans"),
-        F.coalesce("live", zero).alias("n_live"),
-        F.coalesce("copied", zero).alias("n_copied"),
+        *(count(f"n_{k.name}") for k in BASE_KINDS),
+        F.sha2(_listed(F.col("own"), names), 256).alias("base_sha256"),
+        _listed(F.col("all"), names).alias("spans"),
+        count("n_live"),
+        count("n_copied"),
     )
