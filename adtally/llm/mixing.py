@@ -28,10 +28,18 @@ TOPIC_TERMS = {
     "contact": ["@", "http"],
 }
 OTHER = "other"
+#: One token each, roughly: a character of a script without spaces, or up to 16 others in a row.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_TOKEN = rf"[^\s{_UNSPACED}]{{1,16}}+|[{_UNSPACED}]"
 
 _LOG = logging.getLogger(__name__)
 
 
+def token_count(text: Column) -> Column:
+    """About how many tokens a text has, whatever its white space or script; 0 for a null."""
+    return F.coalesce(F.regexp_count(text, F.lit(_TOKEN)), F.lit(0)).cast("long")
+
+
 def topic_of(text: Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) -> Column:
     """The first topic of which a text has a phrase, else "other"."""
     found = F.lit(OTHER)
@@ -118,7 +126,7 @@ def mix_to_targets(
     The raked table has a row for each combination of levels that occurs, and the
     driver holds it, so its memory grows with these, not with the documents.
 
-    Adds to each row `n_tokens` (parts between spaces), `weight` (1 on average
+    Adds to each row `n_tokens` (see `token_count`), `weight` (1 on average
     over tokens, at most `greatest`), `probability` (the weight divided by
     `greatest`) and `sampled`.  So the sample has one part in `greatest` of the
     tokens, and a level can get up to `greatest` times its own share.  Where a
@@ -132,7 +140,7 @@ def mix_to_targets(
     names = [f"__{n}" for n in dimensions]
     docs = docs.drop("n_tokens", "weight", "probability", "sampled").withColumns(
         {n: _level(c, (targets or {}).get(own)) for n, (own, c) in zip(names, dimensions.items())}
-        | {"n_tokens": F.size(F.split(F.coalesce(F.col(text_column), F.lit("")), " ")).cast("long")}
+        | {"n_tokens": token_count(F.col(text_column))}
     )
     staging = Staging(spark, "mixing")
     cells = staging(docs.groupBy(*names).agg(F.sum("n_tokens").alias("n"))).toArrow()
