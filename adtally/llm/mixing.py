@@ -28,16 +28,18 @@ TOPIC_TERMS = {
     "contact": ["@", "http"],
 }
 OTHER = "other"
-#: One token each, roughly: a character of a script without spaces, or up to 16 others in a row.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-_TOKEN = rf"[^\s{_UNSPACED}]{{1,16}}+|[{_UNSPACED}]"
+#: Bytes of UTF-8 text for each token, as a rule of thumb for subword vocabularies.
+BYTES_PER_TOKEN = 4
 
 _LOG = logging.getLogger(__name__)
 
 
 def token_count(text: Column) -> Column:
-    """About how many tokens a text has, whatever its white space or script; 0 for a null."""
-    return F.coalesce(F.regexp_count(text, F.lit(_TOKEN)), F.lit(0)).cast("long")
+    """About how many tokens a text has, from its bytes; 0 for a null.
+
+    So white space of any kind weighs the same, and texts without spaces count too.
+    """
+    return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
 def topic_of(text: Column, terms: Mapping[str, Sequence[str]] = TOPIC_TERMS) -> Column:
