@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from adtally.operators import attribution, sessions, suggestions
+from adtally.operators import attribution, markets, sessions, suggestions
 from adtally.plans import visitor_runs
 
 from oracle import assert_same_rows, duck
@@ -14,6 +14,7 @@ JOBS = {
     "also_clicked_jobs": suggestions.ALSO_CLICKED_JOBS_SQL,
     "channel_credit_for_applications": attribution.CHANNEL_CREDIT_SQL,
     "trace_facts_to_events": attribution.TRACE_FACTS_TO_EVENTS_SQL,
+    "market_spend": markets.MARKET_SPEND_SQL,
     "visitor_sessions": sessions.VISITOR_SESSIONS_SQL,
 }
 
