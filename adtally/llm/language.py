@@ -20,6 +20,9 @@ from adtally.llm.shingles import text_slices
 
 UNDETERMINED = "und"
 
+#: Text taken apart at a time; its n-grams need about a hundred times the space.
+PART_BYTES = 1 << 19
+
 _letters: list[np.ndarray] = []
 
 
@@ -94,7 +97,7 @@ def learn_profiles(docs: DataFrame, language_column: str, text_column: str = "te
             totals[language] = grams, n
 
         for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
+            for part, data, offsets in text_slices(batch, "text", PART_BYTES):
                 grams, at = _ngrams(data, offsets)
                 own = np.array(part.column("language").to_pylist(), object)
                 owner = np.repeat(np.arange(len(own)), np.diff(at))
@@ -151,7 +154,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_column: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in text_slices(batch, text_column):
+            for part, data, offsets in text_slices(batch, text_column, PART_BYTES):
                 grams, at = _ngrams(data, offsets)
                 found = [judge(grams[lo:hi]) for lo, hi in zip(at[:-1].tolist(), at[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
