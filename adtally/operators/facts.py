@@ -260,3 +260,14 @@ SELECT f.dates, f.hours, f.job_id, f.publisher_id, f.campaign_id, f.group_id, j.
        TIMESTAMP '2026-05-01 00:00:00' AS processed_at
 FROM f LEFT JOIN job j ON j.id = f.job_id
 """
+
+# Reference SQL (DuckDB) of the facts on local days and hours seven hours ahead of UTC.
+HOURLY_FACTS_AHEAD_SQL = f"""
+WITH e AS (SELECT * REPLACE (event_time + INTERVAL 7 HOUR AS event_time) FROM ({KEPT_EVENTS_SQL})),
+f AS (SELECT CAST(event_time AS DATE) AS dates, CAST(hour(event_time) AS INTEGER) AS hours,
+             job_id, publisher_id, campaign_id, group_id, {_MEASURES}
+      FROM e GROUP BY ALL)
+SELECT f.dates, f.hours, f.job_id, f.publisher_id, f.campaign_id, f.group_id, j.company_id,
+       f.clicks, f.bid_set, f.spend_hour, f.conversion, f.qualified_application, f.disqualified_application
+FROM f LEFT JOIN job j ON j.id = f.job_id
+"""

@@ -23,7 +23,8 @@ def _complete_versions(spark: SparkSession, path: str) -> list[int]:
         return []
     names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
     marked = lambda name: fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS"))
-    return sorted(int(n.removeprefix(_PREFIX)) for n in names if n.startswith(_PREFIX) and marked(n))
+    numbered = [n for n in names if n.startswith(_PREFIX) and n.removeprefix(_PREFIX).isdigit()]
+    return sorted(int(n.removeprefix(_PREFIX)) for n in numbered if marked(n))
 
 
 def current_path(spark: SparkSession, path: str) -> str:

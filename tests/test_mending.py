@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import refunds
 from adtally.operators.facts import build_hourly_facts
-from adtally.plans import erasure, repairs, statements, visitor_runs
+from adtally.plans import erasure, history, repairs, statements, visitor_runs
 from adtally.schemas import FACT_COLUMNS, TRACKING_COLUMNS
 from adtally.sources import day_swaps
 from adtally.tables import TableDir
@@ -120,6 +120,24 @@ def test_a_crashed_repair_is_finished(spark, data_root, scratch, crashing):
     assert repairs.repair_missed_events(spark, t.tracking, t.job, path, NOW).isEmpty() and _files(path) == files
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_crashed_merge_loses_no_day(spark, data_root, scratch, crashing, compacted):
+    t = TableDir(spark, f"{data_root}/sf0.001")
+    path = f"{scratch}/history"
+    facts = build_hourly_facts(t.tracking, t.job, now=NOW).checkpoint()
+    merged = history.merge_facts(t.fact_history, facts)
+    merged.coalesce(1).write.partitionBy("dates").parquet(path)
+    if compacted:  # the table is a version inside its folder then
+        history.replace_table(spark.read.parquet(path), path, ["dates"])
+    newer = facts.where("dates < '2026-03-20'").withColumn("clicks", F.col("clicks") + 1)
+    with pytest.raises(Crash):
+        history.merge_into_fact_table(spark, path, newer)
+    crashing.undo()
+    columns = merged.columns
+    want = facts.where("dates >= '2026-03-20'").unionByName(newer)
+    assert _same(history.merge_into_fact_table(spark, path, newer).select(columns), history.merge_facts(t.fact_history, want))
+
+
 def test_a_crashed_erasure_finds_every_trace(spark, data_root, scratch, crashing):
     t = TableDir(spark, f"{data_root}/odd")
     tracking, log = t.tracking.select(*TRACKING_COLUMNS), f"{scratch}/log"
