@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.operators import applications as ap
 from adtally.operators import audits as au
 from adtally.operators import events as ev
 from adtally.operators import facts as fx
-from adtally.plans.defaults import FIXED_NOW
-from adtally.session import use_utc
+from adtally.session import ensure_checkpoint_dir, use_utc
 from adtally.tables import TableDir
 
 
@@ -58,9 +58,15 @@ def ledger_continuity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_history_with_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy facts against facts rebuilt from the log, key by key."""
+    """Legacy facts against facts rebuilt from the log, key by key.
+
+    Only the history's days are rebuilt, and only once.
+    """
     t = _tables(spark, tables_dir)
-    built = fx.build_hourly_facts(t.tracking, t.job, now=FIXED_NOW)
+    ensure_checkpoint_dir(spark)
+    days = [r[0] for r in t.fact_history.select("dates").distinct().collect()]
+    events = fx.fact_base(t.tracking, "reconcile_history_with_tracking").where(F.to_date("event_time").isin(days))
+    built = fx.facts_from_events(fx.kept_events(events), t.job, sources=None).checkpoint()
     return au.reconcile_history_with_tracking(t.fact_history, built)
 
 

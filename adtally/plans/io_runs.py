@@ -82,15 +82,15 @@ def dedupe_tracking(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def quarantine_bad_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the log into a clean table and a quarantine table with reasons.
 
-    Each output is one filtered pass over the log; the quarantine (a few
-    percent of rows) is returned as stored.
+    One pass over the log writes both, as the folders ``outcome=clean`` and
+    ``outcome=quarantine``; the quarantine is returned as stored.
     """
     t = _tables(spark, tables_dir)
     out = out_dir or work_dir(spark, "quarantine")
-    clean, bad = ev.split_quarantine(t.tracking.select(*TRACKING_COLUMNS))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    judged = t.tracking.select(*TRACKING_COLUMNS, ev.quarantine_reason().alias("reason"))
+    judged = judged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    write_partitioned(judged, out, "outcome")
+    return spark.read.schema(judged.schema).parquet(out).where("outcome = 'quarantine'").drop("outcome")
 
 
 def full_load(
