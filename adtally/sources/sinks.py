@@ -141,6 +141,20 @@ def write_tracking(events: DataFrame, path: str, sort_by_time: bool = True) -> i
     return int(obs.get.get("rows", 0))
 
 
+def write_few_partitions(df: DataFrame, path: str, by: str, at_most: int, **options) -> None:
+    """Write a table anew, partitioned by ``by``, which has ``at_most`` values.
+
+    Each task keeps a file open for every value, so whole rows need no sorting by it.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, at_most)
+    try:
+        df.write.mode("overwrite").options(**options).partitionBy(by).parquet(path)
+    finally:
+        conf.set(setting, before)
+
+
 def write_partitioned(df: DataFrame, path: str, by: str | list, mode: str = "overwrite") -> None:
     """Write a table partitioned by ``by``; overwrite replaces the whole table."""
     by = [by] if isinstance(by, str) else by

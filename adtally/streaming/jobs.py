@@ -224,19 +224,15 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Route every row to the clean sink or, with its reason, to the quarantine.
 
-    A micro-batch is judged once (persisted), then both sinks replace that
-    batch's partition, so each input row lands once even when the batch is
-    replayed after a failure.
+    Each sink reads the micro-batch anew, which costs less than holding its whole
+    rows, and replaces that batch's partition, so each input row lands once even when
+    the batch is replayed after a failure.
     """
     judged = stream.withColumn("reason", quarantine_reason(allowed))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _replace_batch(batch.where(F.col("reason").isNull()).drop("reason"), clean, batch_id)
-            _replace_batch(batch.where(F.col("reason").isNotNull()), quarantine, batch_id)
-        finally:
-            batch.unpersist()
+        _replace_batch(batch.where(F.col("reason").isNull()).drop("reason"), clean, batch_id)
+        _replace_batch(batch.where(F.col("reason").isNotNull()), quarantine, batch_id)
 
     return start_foreach_batch(judged, handle, checkpoint, "append", trigger)
 
