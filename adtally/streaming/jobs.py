@@ -209,7 +209,8 @@ def start_event_type_counts(
     counts = stream.groupBy("event_date", "custom_track").agg(F.count(F.lit(1)).alias("events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        # A row per day and type fits one file, however many partitions the state has.
+        batch.repartition(1).write.mode("overwrite").parquet(table)
 
     return start_foreach_batch(counts, handle, checkpoint, "complete", trigger)
 
