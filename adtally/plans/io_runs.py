@@ -16,7 +16,7 @@ from adtally.schemas import TRACKING_COLUMNS, TRACKING_SCHEMA
 from adtally.session import use_utc, work_dir
 from adtally.sources import dimensions as dims
 from adtally.sources import tracking as trk
-from adtally.sources.sinks import write_partitioned
+from adtally.sources.sinks import write_few_partitions, write_partitioned
 from adtally.tables import TableDir
 from adtally.functions.timeuuid import DECODED_TRACKING_SQL as _DEC
 from adtally.operators.facts import HOURLY_FACTS_SQL as _FACTS
@@ -89,7 +89,7 @@ def quarantine_bad_events(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or work_dir(spark, "quarantine")
     judged = t.tracking.select(*TRACKING_COLUMNS, ev.quarantine_reason().alias("reason"))
     judged = judged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    write_partitioned(judged, out, "outcome")
+    write_few_partitions(judged, out, "outcome", 2)
     return spark.read.schema(judged.schema).parquet(out).where("outcome = 'quarantine'").drop("outcome")
 
 

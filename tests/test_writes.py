@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from adtally.plans import io_runs
 from adtally.schemas import TRACKING_SCHEMA
 from adtally.streaming import jobs as sj
 
@@ -29,6 +30,17 @@ def _watch(monkeypatch, seen):
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
 
 
+def test_quarantine_does_not_sort_by_outcome(spark, scratch, monkeypatch):
+    seen, tables = [], f"{scratch}/tables"
+    _events(spark).write.parquet(f"{tables}/tracking.parquet")
+    _watch(monkeypatch, seen)
+    before = spark.conf.get(WRITERS)
+    for _ in range(2):  # a rerun replaces the first result
+        assert io_runs.quarantine_bad_events(spark, tables, f"{scratch}/split").count() == 0
+    assert [writers for *_, writers in seen] == ["2", "2"] and spark.conf.get(WRITERS) == before
+    assert spark.read.parquet(f"{scratch}/split").count() == 40
+
+
 def test_event_type_counts_stay_in_one_file(spark, scratch):
     source, table = f"{scratch}/source", f"{scratch}/counts"
     _events(spark).write.parquet(source)
