@@ -5,6 +5,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from adtally.plans import io_runs
 from adtally.schemas import TRACKING_SCHEMA
+from adtally.sources.sinks import write_tracking
 from adtally.streaming import jobs as sj
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -30,6 +31,16 @@ def _watch(monkeypatch, seen):
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
 
 
+def test_event_writer_moves_whole_rows_once(spark, scratch, monkeypatch):
+    seen, log = [], f"{scratch}/events"
+    _watch(monkeypatch, seen)
+    events = _events(spark)
+    assert write_tracking(events.unionByName(events), log) == 40
+    assert write_tracking(events, log) == 0
+    assert [moves for path, moves, _ in seen if path == log] == [1, 1]
+    assert spark.read.parquet(log).count() == 40
+
+
 def test_quarantine_does_not_sort_by_outcome(spark, scratch, monkeypatch):
     seen, tables = [], f"{scratch}/tables"
     _events(spark).write.parquet(f"{tables}/tracking.parquet")
