@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtally.functions.measures import bid4, fact_measures, is_type
 from adtally.functions.timeuuid import uuid_event_time
@@ -57,6 +57,27 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
+def _start(writer: DataStreamWriter, trigger: dict | None) -> StreamingQuery:
+    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+
+
+def _start_with_state(writer: DataStreamWriter, spark: SparkSession, trigger: dict | None) -> StreamingQuery:
+    """Start a query whose state has a partition for each core.
+
+    A micro-batch opens and commits the store of every partition, however few rows it
+    holds, so the many partitions of a batch job would take longer than the rows do.
+    The query copies the session's settings as it starts; a checkpoint keeps the number
+    it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        return _start(writer, trigger)
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_tracking_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -153,7 +174,7 @@ def start_file_sink(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+    return _start_with_state(writer, df.sparkSession, trigger)
 
 
 def start_hourly_metrics(
@@ -189,13 +210,16 @@ def start_foreach_batch(
     checkpoint: str,
     output_mode: str = "append",
     trigger: dict | None = None,
+    keeps_state: bool = False,
 ) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
     )
-    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+    if keeps_state:
+        return _start_with_state(writer, df.sparkSession, trigger)
+    return _start(writer, trigger)
 
 
 def start_event_type_counts(
@@ -212,7 +236,7 @@ def start_event_type_counts(
         # A row per day and type fits one file, however many partitions the state has.
         batch.repartition(1).write.mode("overwrite").parquet(table)
 
-    return start_foreach_batch(counts, handle, checkpoint, "complete", trigger)
+    return start_foreach_batch(counts, handle, checkpoint, "complete", trigger, keeps_state=True)
 
 
 def start_quarantine(

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -90,6 +91,22 @@ def test_hourly_stream_equals_batch_for_final_hours(spark, scratch):
     assert batch.where(final).exceptAll(streamed).count() == 0
 
 
+def test_stream_state_has_no_more_partitions_than_cores(spark, scratch):
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, cores + 3)
+    try:
+        _feed(spark, f"{scratch}/source", _batches()[0])
+        stream = sj.read_tracking_stream(spark, f"{scratch}/source")
+        sj.run_available_now(lambda trig: sj.start_daily_campaign_spend(stream, f"{scratch}/spend", f"{scratch}/a", trigger=trig))
+        sj.run_available_now(lambda trig: sj.start_event_type_counts(stream, f"{scratch}/counts", f"{scratch}/b", trig))
+        assert spark.conf.get(key) == str(cores + 3)
+    finally:
+        spark.conf.set(key, before)
+    for checkpoint in "ab":
+        assert sum(p.name.isdigit() for p in Path(scratch, checkpoint, "state", "0").iterdir()) == cores
+
+
 def test_quarantine_stream_lands_each_row_once(spark, scratch):
     clean, bad, cp = f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/cp"
     every = _run_with_restart(spark, scratch, lambda s, trig: sj.start_quarantine(s, clean, bad, cp, trigger=trig))
