@@ -11,6 +11,8 @@ from adtally.session import ensure_checkpoint_dir
 from adtally.sources.day_swaps import finish_swap, replace_days
 
 PERSONAL_COLUMNS = ["id", "uid", "ua", "dl", "rl", "ed"]
+# Up to so many users and visitors, every executor gets them all and the log is not shuffled.
+MOST_SENT = 4_000_000
 
 
 def _owner():
@@ -42,9 +44,11 @@ def erase_visitors(spark: SparkSession, log_path: str, users: DataFrame) -> Data
     found = log.select("event_date", _owner().alias("owner")).join(owners, "owner", "left_semi").groupBy("event_date").count().collect()
     if found:
         days = log.where(F.col("event_date").isin([r["event_date"] for r in found])).withColumn("owner", _owner())
-        judged = days.join(owners.withColumn("trace", F.lit(True)), "owner", "left")
+        few = owners.count() <= MOST_SENT
+        traced = owners.withColumn("trace", F.lit(True))
+        judged = days.join(F.broadcast(traced) if few else traced, "owner", "left")
         blank = {c: F.when(F.col("trace").isNull(), F.col(c)) for c in PERSONAL_COLUMNS}
-        replace_days(judged.withColumns(blank).select(*TRACKING_COLUMNS), log_path, "event_date", order)
+        replace_days(judged.withColumns(blank).select(*TRACKING_COLUMNS), log_path, "event_date", order, laid_out=few)
     erased = spark.createDataFrame(found, "event_date date, erased long")
     log = spark.read.schema(TRACKING_SCHEMA).parquet(log_path)
     state = log.groupBy("event_date").agg(

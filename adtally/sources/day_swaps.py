@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.sources.sinks import replace_partitions
+from adtally.sources.sinks import PIECE_ROWS, replace_partitions, write_few_partitions
 from adtally.tables import path_exists
 
 READY, DONE = "ready", "done"
+# Small enough reads for a task to sort its rows in memory.
+SORTED_BYTES = "32m"
+# Days that one task finds in the files it reads; with more, it sorts its rows by day.
+DAYS_IN_TASK = 32
 _STEPS_SCHEMA = "step long, status string"
 
 
@@ -35,8 +39,15 @@ def _record(spark: SparkSession, path: str, status: str) -> None:
 
 
 def _put_in_place(spark: SparkSession, path: str, by: str, schema: StructType, order: Iterable) -> None:
+    # The prepared files hold a day each, so their rows need no shuffle.
     ready = spark.read.schema(schema).parquet(f"{path}_ready").select(*schema.names)
-    replace_partitions(ready.hint("rebalance", by).sortWithinPartitions(by, *order), path, by)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, SORTED_BYTES)
+    try:
+        replace_partitions(ready.sortWithinPartitions(by, *order), path, by)
+    finally:
+        spark.conf.set(key, before)
     _record(spark, path, DONE)
     # The prepared copy is of no more use, and may hold what a later run has to erase.
     spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}_ready")
@@ -50,12 +61,14 @@ def finish_swap(spark: SparkSession, path: str, by: str, schema: StructType, ord
     return True
 
 
-def replace_days(df: DataFrame, path: str, by: str, order: Iterable = ()) -> None:
+def replace_days(df: DataFrame, path: str, by: str, order: Iterable = (), laid_out: bool = False) -> None:
     """Replace the partitions of ``by`` that occur in ``df``; ``df`` may read the table itself.
 
-    Rows within a file are sorted by ``order``.
+    Rows within a file are sorted by ``order``.  Rows that come straight from the table's
+    own files are ``laid_out`` by day already, and are not shuffled.
     """
     spark = df.sparkSession
-    df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(f"{path}_ready")
+    rows = df if laid_out else df.hint("rebalance", by)
+    write_few_partitions(rows, f"{path}_ready", by, DAYS_IN_TASK, partitionOverwriteMode="static", maxRecordsPerFile=PIECE_ROWS)
     _record(spark, path, READY)
     _put_in_place(spark, path, by, df.schema, order)

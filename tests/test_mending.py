@@ -161,3 +161,26 @@ def test_a_crashed_erasure_finds_every_trace(spark, data_root, scratch, crashing
     assert _same(build_hourly_facts(read(), t.job, now=NOW), build_hourly_facts(tracking, t.job, now=NOW))
     files = _files(log)
     assert erasure.erase_visitors(spark, log, users).where("erased > 0").isEmpty() and _files(log) == files
+
+
+@pytest.mark.parametrize("most_sent", [erasure.MOST_SENT, 0])
+def test_erasure_shuffles_whole_rows_only_for_very_many_people(spark, scratch, monkeypatch, most_sent):
+    # Made-up visitors: one in ten signs in, as a user who is erased.
+    rows = spark.range(600).select(
+        F.expr("date'2026-03-01' + cast(id % 3 as int)").alias("event_date"), F.format_string("key%05d", "id").alias("create_time"),
+        F.concat(F.lit("v"), F.col("id") % 60).alias("id"), F.when(F.col("id") % 600 < 6, F.lit("u7")).alias("uid"), F.lit("page").alias("dl"),
+    )
+    log = f"{scratch}/log"
+    rows.write.partitionBy("event_date").parquet(log)
+    plans, replace = [], erasure.replace_days
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(df, *args, **options)
+
+    monkeypatch.setattr(erasure, "replace_days", watched)
+    monkeypatch.setattr(erasure, "MOST_SENT", most_sent, raising=False)
+    state = erasure.erase_visitors(spark, log, spark.createDataFrame([("u7",)], "uid string")).collect()
+    assert ["Exchange hashpartitioning" in p for p in plans] == [most_sent == 0]
+    assert sorted(tuple(r) for r in state) == [(dt.date(2026, 3, d), 200, 20, 18, 0) for d in (1, 2, 3)]
+    assert spark.read.parquet(log).where("dl is null").count() == 60
