@@ -53,8 +53,10 @@ def keep_state_on_disk(spark: SparkSession) -> None:
     """Hold the state of streams in RocksDB on the executors' disks, not in their heap.
 
     Days of event keys outgrow the heap.  A checkpoint keeps the store it began with.
+    The store does not count its keys, as it would look each one up again to do so.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def _start(writer: DataStreamWriter, trigger: dict | None) -> StreamingQuery:

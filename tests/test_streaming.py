@@ -134,3 +134,16 @@ def test_ingest_stream_stores_each_key_once(spark, scratch):
     keys = every.where(F.col("create_time").isNotNull()).select("event_date", "create_time").distinct()
     assert stored.count() == keys.count()
     assert stored.select("event_date", "create_time").exceptAll(keys).count() == 0
+
+
+def test_state_on_disk_looks_no_key_up_only_to_count_it(spark, scratch):
+    events = spark.createDataFrame([("2026-03-01", "click")] * 3, "event_date string, custom_track string")
+    events.withColumn("event_date", F.col("event_date").cast("date")).write.parquet(f"{scratch}/log")
+    sj.keep_state_on_disk(spark)
+    query = sj.start_event_type_counts(
+        sj.read_tracking_stream(spark, f"{scratch}/log"), f"{scratch}/counts", f"{scratch}/checkpoint", {"availableNow": True}
+    )
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 0)
+    assert [r["events"] for r in spark.read.parquet(f"{scratch}/counts").collect()] == [3]
