@@ -49,6 +49,7 @@ log = logging.getLogger(__name__)
 
 DAY_US = 86400 * 1000000
 SPAN_COLUMN = "_span"
+STAGED_FILE_ROWS = 100000
 
 
 def _open_log(spark: SparkSession, tracking, day_marks: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
@@ -270,13 +271,14 @@ def stage_backlog(
 
     Span ``i`` holds the events whose time falls in
     (mark + i * step, mark + (i + 1) * step].  Only the columns that facts need
-    are written, and each run then reads its own partition.
+    are written, and each run then reads its own partition, whose files are small
+    enough for all cores to share.
     """
     t = key_or_text_micros()
     span = F.call_function("div", t - F.lit(mark_us + 1), F.lit(step_us)).alias(SPAN_COLUMN)
     rows = scan_since_timeuuid(tracking, mark_us, keep_time=None, day_marks=day_marks)
     rows = rows.select("event_date", *BASE_EVENT_COLUMNS, span).hint("rebalance", SPAN_COLUMN)
-    rows.write.partitionBy(SPAN_COLUMN).parquet(path)
+    rows.write.option("maxRecordsPerFile", STAGED_FILE_ROWS).partitionBy(SPAN_COLUMN).parquet(path)
     schema = rows.schema
     return spark.read.schema(schema).parquet(path)
 

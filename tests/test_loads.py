@@ -173,3 +173,12 @@ def test_a_late_append_to_an_old_day_is_loaded(spark, setup, scratch):
     write_tracking(late.withColumns({"create_time": time_uuid_key(key, F.lit(7)), "event_date": F.to_date(F.lit("2026-03-02"))}), log)
     second, facts = loads.incremental_load(spark, log, t.job, ledger, facts_path, now=NOW)
     assert (second.status, second.rows, _totals(facts)[0]) == ("SUCCESS", 1, 1)
+
+
+def test_a_staged_span_is_shared_out_in_small_files(spark, setup, scratch, monkeypatch):
+    t, ledger, _ = setup
+    monkeypatch.setattr(loads, "STAGED_FILE_ROWS", 100)
+    mark = ldg.watermark_micros(spark, ledger)
+    staged = loads.stage_backlog(spark, t.tracking, mark, 1000 * loads.DAY_US, f"{scratch}/staged")
+    rows = scan_since_timeuuid(t.tracking, mark, keep_time=None).count()
+    assert staged.count() == rows > 100 and len(staged.inputFiles()) >= rows / 100
