@@ -11,9 +11,9 @@ from adtally.streaming import jobs as sj
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
-def _events(spark, n=40):
-    """Events of two days without a client time, made up for the test."""
-    day = F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") % 2).cast("int"))
+def _events(spark, n=40, days=2):
+    """Events of a few days without a client time, made up for the test."""
+    day = F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") % days).cast("int"))
     key = F.format_string("%08x-1501-11f1-92c2-00000001e7ac", F.col("id"))
     some = {"event_date": day, "create_time": key, "custom_track": F.lit("click")}
     rows = spark.range(n)
@@ -41,6 +41,12 @@ def test_event_writer_moves_whole_rows_once(spark, scratch, monkeypatch):
     assert spark.read.parquet(log).count() == 40
 
 
+def test_small_days_are_not_split_however_large_the_append(spark, scratch):
+    log = f"{scratch}/events"
+    assert write_tracking(_events(spark, 260_000, days=20), log) == 260_000
+    assert len(spark.read.parquet(log).inputFiles()) == 20
+
+
 def test_quarantine_does_not_sort_by_outcome(spark, scratch, monkeypatch):
     seen, tables = [], f"{scratch}/tables"
     _events(spark).write.parquet(f"{tables}/tracking.parquet")
